@@ -25,6 +25,7 @@ from ledgerloom.operators import (
     returns,
     staging,
 )
+from ledgerloom.session import checkpoint_root, new_run_dir
 from ledgerloom.sources.tables import InputTables
 
 RUN = ["period", "country"]
@@ -33,9 +34,30 @@ RUN = ["period", "country"]
 class MonthlyClose:
     """All outputs of a close for the runs found in the input tables."""
 
-    def __init__(self, tables: InputTables, config: ReconConfig | None = None):
+    def __init__(self, tables: InputTables, config: ReconConfig | None = None,
+                 persist: bool = True):
         self.tables = tables
         self.config = config or ReconConfig()
+        self.persist = persist and checkpoint_root(tables.spark) is not None
+        self._stage_dir: str | None = None
+        self._stage_count = 0
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Write a shared intermediate result to the checkpoint folder as
+        Parquet and continue from the written table.
+
+        The work behind it runs once, its lineage is cut (a lost executor
+        does not force a recomputation from the raw files), downstream plans
+        stay small and their scans read only the columns they use.
+        """
+        if not self.persist:
+            return df
+        if self._stage_dir is None:
+            self._stage_dir = new_run_dir(self.tables.spark, "close-stages")
+        self._stage_count += 1
+        path = f"{self._stage_dir}/stage-{self._stage_count:03d}"
+        df.write.parquet(path)
+        return self.tables.spark.read.parquet(path)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str,
@@ -47,21 +69,21 @@ class MonthlyClose:
     def _statement_stage(self) -> tuple[DataFrame, DataFrame]:
         return staging.stage_settlement_lines(self.tables.settlement_lines)
 
-    @property
+    @cached_property
     def staged_statement(self) -> DataFrame:
-        return self._statement_stage[0]
+        return self.stage(self._statement_stage[0])
 
-    @property
+    @cached_property
     def statement_rejects(self) -> DataFrame:
-        return self._statement_stage[1]
+        return self.stage(self._statement_stage[1])
 
     @cached_property
     def _order_line_stage(self) -> tuple[DataFrame, DataFrame]:
         return staging.stage_ledger_order_lines(self.tables.ledger_order_lines)
 
-    @property
+    @cached_property
     def staged_order_lines(self) -> DataFrame:
-        return self._order_line_stage[0]
+        return self.stage(self._order_line_stage[0])
 
     @property
     def order_line_rejects(self) -> DataFrame:
@@ -71,9 +93,9 @@ class MonthlyClose:
     def _payment_stage(self) -> tuple[DataFrame, DataFrame]:
         return staging.stage_ledger_payment_lines(self.tables.ledger_payment_lines)
 
-    @property
+    @cached_property
     def staged_payments(self) -> DataFrame:
-        return self._payment_stage[0]
+        return self.stage(self._payment_stage[0])
 
     @property
     def payment_rejects(self) -> DataFrame:
@@ -81,7 +103,8 @@ class MonthlyClose:
 
     @cached_property
     def run_directory(self) -> DataFrame:
-        return staging.run_directory(self.staged_statement, self.tables.run_countries)
+        return self.stage(staging.run_directory(self.staged_statement,
+                                                self.tables.run_countries))
 
     @cached_property
     def duplicate_deliveries(self) -> DataFrame:
@@ -115,8 +138,8 @@ class MonthlyClose:
 
     @cached_property
     def order_customers(self) -> DataFrame:
-        return customers.order_customers(self.order_customer_names, self.tables.customer_codes,
-                                         self.config.salt_buckets)
+        return self.stage(customers.order_customers(
+            self.order_customer_names, self.tables.customer_codes, self.config.salt_buckets))
 
     def with_customers(self, lines: DataFrame) -> DataFrame:
         return customers.attach_customers(lines, self.order_customers,
@@ -161,7 +184,7 @@ class MonthlyClose:
 
     @cached_property
     def sku_dimensions(self) -> DataFrame:
-        return products.sku_dimensions(self.resolve_skus, self.catalog)
+        return self.stage(products.sku_dimensions(self.resolve_skus, self.catalog))
 
     def with_products(self, lines: DataFrame) -> DataFrame:
         return products.attach_products(lines, self.sku_dimensions, self.config.salt_buckets)
@@ -211,7 +234,7 @@ class MonthlyClose:
                                            self.ledger_tax_amounts, self.config.tolerance)
         if self.config.rematch_red:
             recon = reconcile.rematch_red_orders(recon, self.config.tolerance)
-        return recon
+        return self.stage(recon)
 
     @cached_property
     def reconcile_orders(self) -> DataFrame:
@@ -247,7 +270,7 @@ class MonthlyClose:
     # ---- fees --------------------------------------------------------------
     @cached_property
     def fee_summary(self) -> DataFrame:
-        return fees.fee_summary(self.staged_statement)
+        return self.stage(fees.fee_summary(self.staged_statement))
 
     @cached_property
     def amount_type_totals(self) -> DataFrame:
@@ -289,7 +312,7 @@ class MonthlyClose:
 
     @cached_property
     def post_fee_journal(self) -> DataFrame:
-        return self.fee_journal()
+        return self.stage(self.fee_journal())
 
     # ---- payment journal ---------------------------------------------------
     @cached_property
@@ -310,7 +333,7 @@ class MonthlyClose:
 
     @cached_property
     def post_payment_journal(self) -> DataFrame:
-        return self.payment_journal()
+        return self.stage(self.payment_journal())
 
     @cached_property
     def journals(self) -> DataFrame:
@@ -335,7 +358,8 @@ class MonthlyClose:
 
     @cached_property
     def sum_check(self) -> DataFrame:
-        return journals.sum_check(self.bank_amounts, self.statement_targets, self.payout_totals)
+        return self.stage(journals.sum_check(self.bank_amounts, self.statement_targets,
+                                             self.payout_totals))
 
     @cached_property
     def corrected_journals(self) -> DataFrame:
@@ -345,7 +369,7 @@ class MonthlyClose:
         fix = journals.correction_lines(self.sum_check)
         je1 = self.payment_journal(fix.filter(F.col("journal") == JE1).drop("journal"))
         je2 = self.fee_journal(fix.filter(F.col("journal") == JE2).drop("journal"))
-        return je1.unionByName(je2)
+        return self.stage(je1.unionByName(je2))
 
     @cached_property
     def correct_sum_check(self) -> DataFrame:

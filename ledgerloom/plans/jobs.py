@@ -19,15 +19,15 @@ def _close(spark: SparkSession, tables_dir: str, **switches) -> MonthlyClose:
 
 
 def stage_settlement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).staged_statement
+    return _close(spark, tables_dir)._statement_stage[0]
 
 
 def stage_ledger_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).staged_order_lines
+    return _close(spark, tables_dir)._order_line_stage[0]
 
 
 def stage_ledger_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).staged_payments
+    return _close(spark, tables_dir)._payment_stage[0]
 
 
 def run_directory(spark: SparkSession, tables_dir: str) -> DataFrame:

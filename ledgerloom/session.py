@@ -40,21 +40,36 @@ def build_session(master: str | None = None, app_name: str = "ledgerloom",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder, or None when none is configured.
 
-    When the setting is absent (a local test session), a fresh temporary
-    folder is created and recorded in the session, so later calls agree.
+    The folder comes from ``spark.checkpoint.dir`` (or a checkpoint folder
+    already set on the SparkContext). Only a local-mode session without one
+    gets a fresh temporary folder, since there every task shares one disk.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if not root and sc.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="ledgerloom-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    if root:
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir() or root
+    return None
 
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for ``name`` under the checkpoint root."""
-    base = os.path.join(checkpoint_root(spark), name)
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix="run-", dir=base) if "://" not in base else base
+def new_run_dir(spark: SparkSession, name: str) -> str:
+    """A new, empty folder for one run of ``name`` under the checkpoint root
+    (or the system temporary folder in a session without one)."""
+    import uuid
+
+    root = checkpoint_root(spark)
+    if root is None or root.startswith("file:") or "://" not in root:
+        local = (root or tempfile.gettempdir()).removeprefix("file:")
+        base = os.path.join(local, name)
+        os.makedirs(base, exist_ok=True)
+        return tempfile.mkdtemp(prefix="run-", dir=base)
+    return f"{root.rstrip('/')}/{name}/run-{uuid.uuid4().hex}"
