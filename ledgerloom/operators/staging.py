@@ -73,7 +73,12 @@ def stage_settlement_lines(settlement_lines: DataFrame) -> tuple[DataFrame, Data
     Header lines are dropped, redelivered lines kept once, the run attached
     from the file path and amounts read with a decimal comma or point.
     """
-    lines = one_copy_per_line(drop_repeated_headers(settlement_lines))
+    return stage_settlement_lines_unique(
+        one_copy_per_line(drop_repeated_headers(settlement_lines)))
+
+
+def stage_settlement_lines_unique(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Staging of lines already free of headers and copies (batch or stream)."""
     parsed = with_run(lines).withColumns({
         "period_label": period_label(F.col("period"), F.col("country")),
         "raw_total_amount": F.col("total_amount"),

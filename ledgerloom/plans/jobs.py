@@ -256,3 +256,38 @@ def approx_delta_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _close(spark, tables_dir).approx_heavy_skus
+
+
+def _stream_dir(spark: SparkSession, name: str) -> str:
+    from ledgerloom.session import new_run_dir
+    return new_run_dir(spark, name)
+
+
+def _settlement_source(tables_dir: str) -> str:
+    import os
+    return os.path.join(tables_dir, "settlement_lines.parquet")
+
+
+def stream_stage_settlement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the settlement lines through the streaming job; returns the sink."""
+    from ledgerloom.streaming.settlements import stage_stream
+    staged, _ = stage_stream(spark, _settlement_source(tables_dir),
+                             _stream_dir(spark, "stream-stage"))
+    from ledgerloom.operators.staging import STAGED_STATEMENT_COLUMNS
+    return spark.read.parquet(staged).select(*STAGED_STATEMENT_COLUMNS)
+
+
+def stream_settlement_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerloom.streaming.settlements import settlement_payouts_stream
+    return settlement_payouts_stream(spark, _settlement_source(tables_dir),
+                                     _stream_dir(spark, "stream-payouts"))
+
+
+def stream_order_recon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerloom.operators.customers import missing_name_customer_id
+    from ledgerloom.streaming.settlements import order_recon_stream
+    close = _close(spark, tables_dir)
+    return order_recon_stream(
+        spark, _settlement_source(tables_dir), _stream_dir(spark, "stream-recon"),
+        close.order_customers, missing_name_customer_id(close.tables.customer_codes),
+        close.ledger_order_amounts, close.ledger_tax_amounts, close.config)
