@@ -21,6 +21,7 @@ from ledgerloom.functions.runs import country_of, period_of
 from ledgerloom.operators.journals import EXPORT_HEADERS
 from ledgerloom.plans.close import MonthlyClose
 from ledgerloom.session import new_run_dir
+from ledgerloom.sources.partitioned import read_partitioned
 from ledgerloom.sources.tables import InputTables
 
 RUN = ["period", "country"]
@@ -41,7 +42,7 @@ def completed_runs(spark: SparkSession, out_dir: str) -> DataFrame | None:
 def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """An output table restricted to completed runs and their attempts."""
     done = completed_runs(spark, out_dir).select(*RUN, "attempt")
-    data = spark.read.parquet(os.path.join(out_dir, table))
+    data = read_partitioned(spark, os.path.join(out_dir, table))
     return data.join(F.broadcast(done), RUN + ["attempt"], "inner").drop("attempt")
 
 
@@ -178,7 +179,7 @@ def publish_reports(close: MonthlyClose, out_dir: str) -> DataFrame:
     for name, df in reports.items():
         path = os.path.join(out_dir, name)
         df.write.mode("append").partitionBy(*RUN).parquet(path)
-        counts.append(close.tables.spark.read.parquet(path).groupBy(*RUN)
+        counts.append(read_partitioned(close.tables.spark, path).groupBy(*RUN)
                       .agg(F.count(F.lit(1)).alias("rows"))
                       .withColumn("report", F.lit(name)))
     index = counts[0]

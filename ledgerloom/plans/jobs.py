@@ -274,7 +274,8 @@ def stream_stage_settlement_lines(spark: SparkSession, tables_dir: str) -> DataF
     staged, _ = stage_stream(spark, _settlement_source(tables_dir),
                              _stream_dir(spark, "stream-stage"))
     from ledgerloom.operators.staging import STAGED_STATEMENT_COLUMNS
-    return spark.read.parquet(staged).select(*STAGED_STATEMENT_COLUMNS)
+    from ledgerloom.sources.partitioned import read_partitioned
+    return read_partitioned(spark, staged).select(*STAGED_STATEMENT_COLUMNS)
 
 
 def stream_settlement_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:

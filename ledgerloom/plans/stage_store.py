@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import staging
+from ledgerloom.sources.partitioned import read_partitioned
 
 RUN = ["period", "country"]
 KEY = ["source_file", "line_no"]
@@ -47,13 +48,14 @@ class StagedStatementStore:
         if not self._exists("versions"):
             return None
         return (self.spark.read.parquet(self._path("versions"))
-                .groupBy(*RUN).agg(F.max("version").alias("version")))
+                .groupBy(*RUN).agg(F.max("version").cast("int").alias("version")))
 
     def _current(self, name: str, columns: tuple[str, ...]) -> DataFrame | None:
         versions = self._current_versions()
         if versions is None or not self._exists(name):
             return None
-        table = self.spark.read.parquet(self._path(name))
+        table = read_partitioned(self.spark, self._path(name)).withColumn(
+            "version", F.col("version").cast("int"))
         return table.join(F.broadcast(versions), RUN + ["version"], "inner").select(*columns)
 
     def current(self) -> tuple[DataFrame | None, DataFrame | None]:
@@ -79,7 +81,7 @@ class StagedStatementStore:
                 kept = (old.join(touched, RUN, "left_semi")
                         .join(delivered_keys.select(*KEY), KEY, "left_anti"))
                 merged = kept.unionByName(new)
-            (merged.withColumn("version", F.lit(next_version))
+            (merged.withColumn("version", F.lit(next_version).cast("int"))
              .write.mode("append").partitionBy("version", *RUN).parquet(self._path(name)))
-        touched.withColumn("version", F.lit(next_version)).write.mode("append") \
+        touched.withColumn("version", F.lit(next_version).cast("int")).write.mode("append") \
             .parquet(self._path("versions"))

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.config import FACILITATOR_TAX_COMPONENT, ORDER_COMPONENTS, ReconConfig
 from ledgerloom.functions.money import money_sum
 from ledgerloom.operators import reconcile, staging
+from ledgerloom.sources.partitioned import read_partitioned
 from ledgerloom.sources.tables import SETTLEMENT_COLUMNS
 
 KEY = ["source_file", "line_no"]
@@ -80,7 +81,7 @@ def _append_versions(path: str):
 
 def latest_versions(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     """The current row per key of a versioned sink (highest batch id)."""
-    versions = spark.read.parquet(path)
+    versions = read_partitioned(spark, path).withColumn("batch_id", F.col("batch_id").cast("long"))
     latest = versions.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
     return versions.join(latest, key + ["batch_id"], "inner").drop("batch_id").dropDuplicates(key)
 
