@@ -18,6 +18,7 @@ from ledgerloom.config import JE1, JE2, MONEY, PRINCIPAL, ReconConfig
 from ledgerloom.operators import (
     customers,
     fees,
+    followup,
     insights,
     journals,
     products,
@@ -468,3 +469,14 @@ class MonthlyClose:
     @cached_property
     def approx_heavy_skus(self) -> DataFrame:
         return insights.approx_heavy_skus(self.staged_statement)
+
+    @cached_property
+    def fee_anomaly_detection(self) -> DataFrame:
+        return followup.fee_anomalies(self.fee_summary, self.tables.fee_accounts)
+
+    @cached_property
+    def match_refunds_by_customer(self) -> DataFrame:
+        refund_lines = self.staged_statement.filter(F.col("transaction_type") == "Refund")
+        settled = followup.statement_refunds(self.with_customers(refund_lines))
+        ledger = followup.refunds_without_order(self.staged_payments, self.tables.customer_codes)
+        return followup.match_refunds_by_customer(ledger, settled)

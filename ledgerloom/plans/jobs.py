@@ -258,6 +258,14 @@ def approx_heavy_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _close(spark, tables_dir).approx_heavy_skus
 
 
+def fee_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _close(spark, tables_dir).fee_anomaly_detection
+
+
+def match_refunds_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _close(spark, tables_dir).match_refunds_by_customer
+
+
 def _stream_dir(spark: SparkSession, name: str) -> str:
     from ledgerloom.session import new_run_dir
     return new_run_dir(spark, name)
