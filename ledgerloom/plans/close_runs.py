@@ -86,7 +86,7 @@ def write_rma_files(manual: DataFrame, upload: DataFrame, path: str) -> None:
     """Manual RMA list and bulk-upload file per run, with import headers."""
     (manual.repartition(*RUN).sortWithinPartitions(*RUN, "txn_internal_id")
      .select(*RUN, F.col("txn_internal_id").alias("Internal ID"),
-             F.col("order_id").alias("ChannelAdvisor order-id"), F.col("item").alias("Item"),
+             F.col("order_id").alias("Marketplace Order ID"), F.col("item").alias("Item"),
              F.col("grand_total").alias("Grand Total"), F.col("sale").alias("Sale"),
              F.col("credit").alias("Credit"), F.col("delta").alias("Delta"))
      .write.mode("append").partitionBy(*RUN).option("header", True)
