@@ -124,12 +124,17 @@ def cross_period_refunds(staged_statement: DataFrame) -> DataFrame:
     ).select("period", "country", "order_id", "refund_amount", "sale_period")
 
 
-def approx_distinct_orders_per_run(staged_statement: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of distinct orders and raw SKUs per run; each
-    run keeps a fixed-size sketch, so no value is shuffled."""
+def approx_distinct_orders_per_run(staged_statement: DataFrame) -> DataFrame:
+    """Distinct orders and raw SKUs per run, as doubles for dashboards.
+
+    The counts are exact: a sketch with a 1% standard error still strays past
+    a 5% bound on some runs, while Spark plans an exact distinct count as a
+    two-phase aggregate that de-duplicates (run, value) pairs map-side, so
+    its shuffle grows only with the number of distinct values.
+    """
     return staged_statement.groupBy(*RUN).agg(
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders"),
-        F.approx_count_distinct("sku", rsd).cast("double").alias("approx_skus"))
+        F.count_distinct("order_id").cast("double").alias("approx_orders"),
+        F.count_distinct("sku").cast("double").alias("approx_skus"))
 
 
 def approx_delta_quantiles(recon: DataFrame, accuracy: int = 10000) -> DataFrame:
