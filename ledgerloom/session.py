@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -40,36 +41,29 @@ def build_session(master: str | None = None, app_name: str = "ledgerloom",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder, or None when none is configured.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables, from ``spark.checkpoint.dir``.
 
-    The folder comes from ``spark.checkpoint.dir`` (or a checkpoint folder
-    already set on the SparkContext). Only a local-mode session without one
-    gets a fresh temporary folder, since there every task shares one disk.
+    A local-mode session without one gets a fresh temporary folder, since all
+    of its tasks share one disk. Any other session must name shared storage:
+    executors cannot read each other's local disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
+    if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all "
+                             "executors share; intermediate tables are stored there.")
         root = tempfile.mkdtemp(prefix="ledgerloom-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if root:
-        sc.setCheckpointDir(root)
-        return sc.getCheckpointDir() or root
-    return None
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run of ``name`` under the checkpoint root
-    (or the system temporary folder in a session without one)."""
-    import uuid
-
-    root = checkpoint_root(spark)
-    if root is None or root.startswith("file:") or "://" not in root:
-        local = (root or tempfile.gettempdir()).removeprefix("file:")
-        base = os.path.join(local, name)
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix="run-", dir=base)
-    return f"{root.rstrip('/')}/{name}/run-{uuid.uuid4().hex}"
+    """The path of a new folder for one run of ``name`` in the shared folder.
+    Spark's writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}/run-{uuid.uuid4().hex}"
