@@ -58,9 +58,52 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "set_id"])
 
 
+PARTED = "part int, ids binary, sizes binary, counts binary, keys binary"
+
+
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """One of ``parts`` for evenly scattered 64-bit numbers."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+
+
+def _parcels(parts: int, part: np.ndarray, owner: np.ndarray, ids: np.ndarray, sizes: np.ndarray,
+             **values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pack shingles into one row for each partition they go to. ``owner``, in
+    rising order, points to the number and size of the shingle's set."""
+    order = np.argsort(part, kind="stable")
+    owner, ends = owner[order], np.searchsorted(part[order], np.arange(parts + 1))
+    rows = []
+    for p in np.flatnonzero(np.diff(ends)):
+        span = slice(ends[p], ends[p + 1])
+        new = np.flatnonzero(np.r_[True, owner[span][1:] != owner[span][:-1]])
+        who = owner[span][new]
+        rows.append([int(p), ids[who].tobytes(), sizes[who].astype(np.int32).tobytes(),
+                     np.diff(np.append(new, ends[p + 1] - ends[p])).astype(np.int32).tobytes(),
+                     *(v[order[span]].tobytes() for v in values.values())])
+    if rows:
+        part, *blobs = zip(*rows, strict=True)
+        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *(pa.array(b, pa.binary()) for b in blobs)],
+                                         ["part", "ids", "sizes", "counts", *values])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], **types: type) -> tuple[np.ndarray, ...]:
+    """All parcels of a partition: the different sets' numbers and sizes, and
+    for each shingle its set's place there and its ``types`` values."""
+    blobs: dict[str, list[bytes]] = {name: [] for name in ("ids", "sizes", "counts", *types)}
+    for batch in batches:
+        for name, blob in blobs.items():
+            blob += batch.column(name).to_pylist()
+    kinds = {"ids": np.int64, "sizes": np.int32, "counts": np.int32, **types}
+    ids, sizes, counts, *values = (np.frombuffer(b"".join(blobs.pop(name)), kind) for name, kind in kinds.items())
+    sets, place = np.unique(ids, return_inverse=True)
+    size = np.zeros(len(sets), np.int64)
+    size[place] = sizes
+    return sets, size, np.repeat(place.astype(np.int32), counts), *values
+
+
 def _deal(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of each new set, by the partition of their hash. Sets that
-    this task has seen before are left out."""
+    """The shingles of each set, by the partition of their hash. Sets that this
+    task has seen before are left out."""
     seen = np.zeros(0, np.int64)
     for batch in batches:
         for piece in slices(batch, "text", BATCH_BYTES):
@@ -73,81 +116,45 @@ def _deal(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             owner = np.repeat(np.arange(len(ids)), size)
             keep = fresh[owner]
             keys, owner = keys[keep], owner[keep]
-            part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            keys, owner, part = keys[order], owner[order], part[order]
-            ends = np.searchsorted(part, np.arange(parts + 1))
-            rows = []
-            for p in range(parts):
-                own = owner[ends[p]:ends[p + 1]]
-                if len(own):
-                    new = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-                    who = own[new]
-                    rows.append((p, ids[who].tobytes(), size[who].astype(np.int32).tobytes(),
-                                 np.diff(np.append(new, len(own))).astype(np.int32).tobytes(),
-                                 keys[ends[p]:ends[p + 1]].tobytes()))
-            if rows:
-                part, *blobs = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part, pa.int32()), *(pa.array(b, pa.binary()) for b in blobs)],
-                    ["part", "ids", "sizes", "counts", "keys"])
-
-
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set, its shingles in this partition that other sets have too,
-    and how many have them."""
-    blobs: list[list[bytes]] = [[], [], [], []]
-    for batch in batches:
-        for blob, name in zip(blobs, ("ids", "sizes", "counts", "keys"), strict=True):
-            blob += batch.column(name).to_pylist()
-    ids, sizes, counts, keys = (np.frombuffer(b"".join(b), t) for b, t in
-                                zip(blobs, (np.int64, np.int32, np.int32, np.uint64), strict=True))
-    del blobs
-    sets, place = np.unique(ids, return_inverse=True)
-    size = np.zeros(len(sets), np.int32)
-    size[place] = sizes
-    owner = np.repeat(place.astype(np.int32), counts)
+            yield from _parcels(parts, _part(keys, parts), owner, ids, size, keys=keys)
+
+
+def _shared(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of this partition that several sets have, with their number
+    of sets (``held``), by the partition of each set."""
+    sets, size, owner, keys = _unpacked(batches, keys=np.uint64)
     order = np.lexsort((owner, keys))
     keys, owner = keys[order], owner[order]
+    del order
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
     keys, owner = keys[new], owner[new]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])[:len(keys)]
-    held = np.diff(np.append(first, len(keys)))
-    held = np.repeat(held, held).astype(np.int32)
+    held = np.diff(np.append(first, len(keys))).astype(np.int32)
+    held = np.repeat(held, held)
     common = np.flatnonzero(held > 1)
     common = common[np.argsort(owner[common], kind="stable")]
-    keys, owner, held = keys[common], owner[common], held[common]
-    ends = np.append(np.flatnonzero(owner[1:] != owner[:-1]) + 1, len(owner))
-    for part in np.array_split(np.arange(len(ends)), len(ends) // 10_000 + 1):
-        if len(owner) and len(part):
-            spans = [(ends[k - 1] if k else 0, ends[k]) for k in part]
-            who = owner[ends[part] - 1]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sets[who]), pa.array(size[who]), pa.array([keys[a:b].tobytes() for a, b in spans]),
-                 pa.array([held[a:b].tobytes() for a, b in spans])], ["set_id", "size", "keys", "held"])
+    owner = owner[common]
+    to = _part(mixed(sets.astype(np.uint64)), parts)[owner]
+    yield from _parcels(parts, to, owner, sets, size, keys=keys[common], held=held[common])
 
 
-def _needed(size: np.ndarray | int) -> np.ndarray | int:
+def _needed(size: int) -> int:
     """How many shingles a set must have in common with any neighbour."""
     return -(-size * PERCENT // 100)
 
 
-def _candidates(table: pa.Table) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sets that share enough shingles, with their windows of pivots."""
-    ids = table.column("set_id").to_numpy()
-    size = table.column("size").to_numpy()
-    keys, held = table.column("keys").to_pylist(), table.column("held").to_pylist()
-    new = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    sets, size, owner, keys, held = _unpacked(batches, keys=np.int64, held=np.int32)
+    keys = keys[np.lexsort((keys, held, owner))]
+    ends = np.cumsum(np.bincount(owner, minlength=len(sets)))
     rows = []
-    for a, b in zip(new, np.append(new[1:], len(ids)), strict=True):
-        own, needed = b"".join(keys[a:b]), int(_needed(int(size[a])))
-        if len(own) // 8 >= needed:
-            own = np.frombuffer(own, np.int64)
-            own = own[np.lexsort((own, np.frombuffer(b"".join(held[a:b]), np.int32)))]
-            rows.append((ids[a], size[a], own.tobytes(), own[:len(own) - needed + 1]))
-    if rows:
-        columns = zip(*rows, strict=True)
+    for k in np.flatnonzero(100 * np.diff(ends, prepend=0) >= PERCENT * size):
+        own = keys[ends[k - 1] if k else 0:ends[k]]
+        rows.append((sets[k], size[k], own.tobytes(), own[:len(own) - _needed(int(size[k])) + 1]))
+    for start in range(0, len(rows), 1000):
+        columns = zip(*rows[start:start + 1000], strict=True)
         types = (pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)],
                                          ["set_id", "size", "keys", "pivots"])
@@ -249,12 +256,11 @@ def similar_sets(docs: DataFrame) -> DataFrame:
     """Links between different shingle sets of ``docs``, by set number (a, b):
     as many as connect all sets that are linked directly or through others."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = map_batches(docs.select("text"), partial(_deal, parts),
-                        "part int, ids binary, sizes binary, counts binary, keys binary")
-    shared = map_batches(dealt.repartition(parts, "part"), _shared,
-                         "set_id long, size int, keys binary, held binary")
-    sets = stored(map_groups(shared, ["set_id"], _candidates,
-                             "set_id long, size int, keys binary, pivots array<long>"), "jaccard-sets")
+    dealt = map_batches(docs.select("text"), partial(_deal, parts), PARTED)
+    shared = map_batches(dealt.repartitionById(parts, F.col("part")), partial(_shared, parts),
+                         PARTED + ", held binary")
+    sets = stored(map_batches(shared.repartitionById(parts, F.col("part")), _candidates,
+                              "set_id long, size int, keys binary, pivots array<long>"), "jaccard-sets")
     windows = sets.select("set_id", F.explode("pivots").alias("pivot"))
     homes = windows.groupBy("pivot").agg(F.min("set_id").alias("home"))
     regions = stored(components(windows.join(homes, "pivot").select(F.col("set_id").alias("a"),
