@@ -36,7 +36,7 @@ from ledgerloom.llm.workers import map_batches
 
 PERCENT = 80  # of the union must be common
 RADIUS = 1 - PERCENT / 100
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 BLOCK = 2048  # sets of a region that a task joins with as many others
 LEAF, PIVOTS = 256, 8
 

@@ -21,7 +21,7 @@ from ledgerloom.llm.texts import slices
 from ledgerloom.llm.workers import WorkerValue, map_batches
 
 UNKNOWN = "und"
-LETTERS, GRAM, DIMENSIONS, SEED = 64, 3, 1024, 20_240_229
+LETTERS, GRAM, DIMENSIONS, SEED = 64, 3, 512, 20_240_229
 
 
 def letter_table() -> np.ndarray:
@@ -42,7 +42,9 @@ class Profiles:
         self.table = letter_table()
         letters = np.random.default_rng(SEED).choice(np.array([-1, 1], np.int8), (LETTERS, DIMENSIONS))
         self.rotated = [np.roll(letters, GRAM - 1 - i, axis=1) for i in range(GRAM)]
-        self.grams = np.zeros((LETTERS**GRAM, DIMENSIONS), np.int8)  # filled as n-grams occur
+        self.known = np.full(LETTERS**GRAM, -1, np.int32)  # the row of each n-gram that has occurred
+        self.grams = np.zeros((4096, DIMENSIONS), np.int8)
+        self.count = 0
         self.languages = sorted(prototypes)
         if prototypes:
             matrix = np.array([prototypes[x] for x in self.languages], np.float64)
@@ -60,12 +62,16 @@ class Profiles:
 
     def vectors(self, codes: np.ndarray) -> np.ndarray:
         """The vectors of n-grams, one in each row."""
-        vectors = self.grams[codes]
-        if len(new := np.flatnonzero(vectors[:, 0] == 0)):
-            places = [codes[new] // LETTERS**(GRAM - 1 - i) % LETTERS for i in range(GRAM)]
-            vectors[new] = np.prod([r[p] for r, p in zip(self.rotated, places, strict=True)], axis=0, dtype=np.int8)
-            self.grams[codes[new]] = vectors[new]
-        return vectors
+        new = np.unique(codes[self.known[codes] < 0])
+        if len(new):
+            self.known[new] = np.arange(self.count, self.count + len(new))
+            self.count += len(new)
+            while self.count > len(self.grams):
+                self.grams = np.concatenate([self.grams, np.zeros_like(self.grams)])
+            places = [new // LETTERS**(GRAM - 1 - i) % LETTERS for i in range(GRAM)]
+            self.grams[self.known[new]] = np.prod(
+                [r[p] for r, p in zip(self.rotated, places, strict=True)], axis=0, dtype=np.int8)
+        return self.grams[self.known[codes]]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text, and the cosine with its prototype."""
@@ -81,7 +87,7 @@ class Profiles:
 
 def _bundles(shared: WorkerValue, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     profiles, counts = shared.get(), {}
-    for batch in batches:
+    for batch in (part for batch in batches for part in slices(batch, "text")):
         for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             codes, n = np.unique(profiles.codes(text), return_counts=True)
             if lang not in counts:
@@ -113,7 +119,7 @@ def learn_profiles(texts: DataFrame) -> dict[str, np.ndarray]:
 
 
 def _predict(shared: WorkerValue, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for batch in batches for part in slices(batch, "text")):
         found = [shared.get().predict(t) for t in batch.column("text").to_pylist()]
         kept = [i for i, name in enumerate(batch.schema.names) if name != "text"]
         yield pa.RecordBatch.from_arrays(

@@ -6,7 +6,6 @@ from __future__ import annotations
 import shutil
 import tempfile
 import uuid
-from collections import OrderedDict
 from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import Any
@@ -17,8 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 _served: set[str] = set()
 
 
+# Rows can hold long texts, so their number says little about a batch's size.
+BATCH_BYTES = 8 << 20
+
+
 def serve_package(spark: SparkSession) -> None:
-    """Let the executors import this package, which may be on the driver only."""
+    """Let the executors import this package, which may be on the driver only,
+    and keep the batches that they get small."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     sc = spark.sparkContext
     if sc.applicationId not in _served:
         package = Path(__file__).resolve().parents[1]
@@ -34,8 +39,7 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(function, schema)
 
 
-_kept: OrderedDict[str, Any] = OrderedDict()
-_MOST_KEPT = 3
+_kept: dict[str, Any] = {}  # the value used last, so that memory stays small
 
 
 class WorkerValue:
@@ -49,7 +53,6 @@ class WorkerValue:
 
     def get(self) -> Any:
         if self.key not in _kept:
-            while len(_kept) >= _MOST_KEPT:
-                _kept.popitem(last=False)
+            _kept.clear()
             _kept[self.key] = self.build(self.data.value)
         return _kept[self.key]
