@@ -110,10 +110,8 @@ class ReconConfig:
     tolerance: largest absolute difference still written off as white.
     rematch_red: take both payment and refund for red orders (second match).
     correct_sum_check: post the overall sum-check difference as a levy.
-    salt_buckets: fan-out used to spread a hot join key over several tasks.
     """
 
     tolerance: int = 20
     rematch_red: bool = False
     correct_sum_check: bool = False
-    salt_buckets: int = 16

@@ -48,14 +48,14 @@ def parse_accounting_amount(c: Column) -> Column:
 
     Currency signs, thousands commas and mis-decoded euro bytes are removed,
     a value wrapped in parentheses is negative and a leading '--' counts as
-    a single minus: '$1,234.50' gives 1234.50, '($8.00)' gives -8.00.
+    a single minus: '$1,234.50' gives 1234.50, '($8.00)' and '(-8.00)' give -8.00.
     """
     s = strip_spaces(F.regexp_replace(c, _ACCOUNTING_NOISE, ""))
     wrapped = s.rlike(r"^\(.*\)$")
     inner = F.when(wrapped, F.regexp_extract(s, r"^\((.*)\)$", 1)).otherwise(s)
     inner = F.regexp_replace(strip_spaces(inner), r"^--", "-")
     value = to_money(inner)
-    return F.when(wrapped, -value).otherwise(value)
+    return F.when(wrapped, -F.abs(value)).otherwise(value)
 
 
 def money_sum(c: Column) -> Column:

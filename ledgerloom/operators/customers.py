@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.config import CUSTOMER_NAME_MISSING, PRINCIPAL
 from ledgerloom.functions.money import money_sum
-from ledgerloom.operators.joins import broadcast_if_small, salted_left_join, unique_keys
+from ledgerloom.operators.joins import unique_keys
 
 ORDER_KEY = ["period", "order_id"]
 
@@ -25,7 +25,7 @@ def without_tax_counterparties(ledger_lines: DataFrame,
                                tax_counterparties: DataFrame) -> DataFrame:
     """Drop ledger lines booked to a tax authority or tax vendor (exact name);
     lines with a null name stay."""
-    names = broadcast_if_small(tax_counterparties.select("name").distinct())
+    names = tax_counterparties.select("name").distinct()
     return ledger_lines.join(names, "name", "left_anti")
 
 
@@ -53,20 +53,17 @@ def customer_code_of(name):
     return F.substring_index(name, " ", 1)
 
 
-def order_customers(order_names: DataFrame, customer_codes: DataFrame,
-                    salt_buckets: int = 16) -> DataFrame:
+def order_customers(order_names: DataFrame, customer_codes: DataFrame) -> DataFrame:
     """(period, order_id) -> name, customer_code, customer_internal_id.
 
     A null name becomes CUSTOMER_NAME_MISSING before the code lookup. A
-    customer code listed twice fails the job. A catch-all guest customer can
-    own a large share of orders, so the code lookup is a salted join.
+    customer code listed twice fails the job.
     """
     codes = unique_keys(customer_codes.select("customer_code", "customer_internal_id"),
                         "customer_code", "customer_codes")
     named = order_names.withColumn("name", F.coalesce(F.col("name"), F.lit(CUSTOMER_NAME_MISSING)))
     named = named.withColumn("customer_code", customer_code_of(F.col("name")))
-    joined = salted_left_join(named, codes, ["customer_code"], ["period", "order_id"],
-                              salt_buckets)
+    joined = named.join(codes, "customer_code", "left")
     return joined.select(
         "period", "order_id", "name", "customer_code", "customer_internal_id")
 

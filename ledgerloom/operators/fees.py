@@ -21,7 +21,7 @@ from ledgerloom.config import (
 )
 from ledgerloom.functions.money import money_sum
 from ledgerloom.functions.postings import zero, signed_to_dr_cr
-from ledgerloom.operators.joins import broadcast_if_small, unique_keys
+from ledgerloom.operators.joins import unique_keys
 from ledgerloom.operators.reconcile import is_facilitator_country
 
 RUN = ["period", "country"]
@@ -64,7 +64,7 @@ def statement_targets(type_totals: DataFrame) -> DataFrame:
 def unmapped_fees(staged_statement: DataFrame, fee_accounts: DataFrame) -> DataFrame:
     """Per run: descriptions without a ledger account, with their summed
     amount; order components (reconciled elsewhere) are flagged."""
-    mapped = broadcast_if_small(fee_accounts.select("amount_description").distinct())
+    mapped = fee_accounts.select("amount_description").distinct()
     desc = F.col("amount_description")
     component = desc.isin(*[d for d, _ in ORDER_COMPONENTS]) | (
         (desc == FACILITATOR_TAX_COMPONENT[0]) & is_facilitator_country(F.col("country")))
@@ -92,7 +92,7 @@ def brand_fee_postings(brand_summary: DataFrame, brand_routes: DataFrame,
     """Two debit lines per routed brand and run: commission to the brand's
     route account, fulfillment to the freight account. Unrouted brands get
     no posting; zero amounts are still posted."""
-    routes = broadcast_if_small(unique_keys(brand_routes, "brand", "brand_routes")
+    routes = (unique_keys(brand_routes, "brand", "brand_routes")
                                 .withColumnRenamed("account_id", "route_account_id"))
     routed = (brand_summary.filter(~F.col("is_total"))
               .join(routes, "brand", "inner")
@@ -132,7 +132,7 @@ def clawback_postings(breakdown: DataFrame, labels: DataFrame) -> DataFrame:
 def corporate_fee_postings(summary: DataFrame, fee_accounts: DataFrame,
                            labels: DataFrame) -> DataFrame:
     """Every other mapped fee row of the fee summary, signed to DR or CR."""
-    accounts = broadcast_if_small(
+    accounts = (
         unique_keys(fee_accounts, "amount_description", "fee_accounts")
         .select("amount_description", "account_id"))
     posted_elsewhere = BRAND_FEE_DESCRIPTIONS + (CLAWBACK, REIMBURSEMENT)

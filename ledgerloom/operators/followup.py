@@ -17,6 +17,7 @@ from ledgerloom.operators.joins import unique_keys
 from ledgerloom.operators.reconcile import component_lines
 
 RUN = ["period", "country"]
+CENT = 0.01
 
 
 def fee_anomalies(summary: DataFrame, fee_accounts: DataFrame, z_limit: float = 3.0,
@@ -43,9 +44,10 @@ def fee_anomalies(summary: DataFrame, fee_accounts: DataFrame, z_limit: float =
     joined = per_run.join(stats, ["country", "amount_description"], "inner") \
         .join(accounts, "amount_description", "left")
     h = F.col("n") - 1
-    mean = (F.col("sx") - x) / h
-    var = ((F.col("sxx") - x * x) - h * mean * mean) / (h - 1)
-    std = F.sqrt(F.greatest(var, F.lit(0.0)))
+    mean = F.try_divide(F.col("sx") - x, h)
+    var = F.try_divide((F.col("sxx") - x * x) - h * mean * mean, h - 1)
+    # Sums of doubles are off by a hair, so a spread below a cent is none.
+    std = F.when(var >= CENT * CENT, F.sqrt(var)).when(var.isNotNull(), 0.0)
     z = F.when(std > 0, (x - mean) / std)
     scored = joined.select(
         *RUN, "amount_description", "account_id", "amount",
@@ -56,7 +58,7 @@ def fee_anomalies(summary: DataFrame, fee_accounts: DataFrame, z_limit: float =
     flag = (F.col("history_periods") >= min_history) & (
         (F.abs(F.col("z_score")) > z_limit)
         | (F.col("z_score").isNull() & (F.col("history_std") == 0)
-           & (F.col("amount").cast("double") != F.col("history_mean"))))
+           & (F.abs(F.col("amount").cast("double") - F.col("history_mean")) >= CENT)))
     return scored.withColumn("is_anomaly", F.coalesce(flag, F.lit(False)))
 
 
@@ -86,21 +88,28 @@ def match_refunds_by_customer(ledger_refunds: DataFrame, settled: DataFrame) ->
     """Pair ledger refunds lacking an order id with statement refunds of the
     same customer and amount, settled in the same or an earlier period.
 
-    Refunds are often booked in the ledger after the statement that settled
-    them, so the period is not part of the key. Several refunds of one
-    amount for one customer are paired in time order (periods, then the
-    ledger's file order and the order ids), each used at most once; the
-    pairing key (customer, amount, rank) makes it an equi-join.
+    In time order, each ledger refund takes the first statement refund that is
+    left, if one was settled by then; so as many pairs as possible are found.
+    The ledger refund number ``n`` of a customer and amount gets a pair unless
+    too few were settled, and the shortfall so far (``late``) moves all later
+    ones down. That gives both sides a rank to join on.
     """
     key = ["customer_internal_id", "amount"]
-    ledger = ledger_refunds.withColumn("ledger_ordinal", period_ordinal(F.col("period"))) \
-        .withColumn("pair_rank", F.row_number().over(Window.partitionBy(*key).orderBy(
-            "ledger_ordinal", "source_file", "line_no")))
-    statement = (settled.withColumnRenamed("period", "statement_period")
-                 .withColumn("pair_rank", F.row_number().over(Window.partitionBy(*key).orderBy(
-                     period_ordinal(F.col("statement_period")), "country", "order_id"))))
-    paired = ledger.join(statement, key + ["pair_rank"], "inner")
-    return (paired.filter(period_ordinal(F.col("statement_period")) <= F.col("ledger_ordinal"))
-            .select(F.col("period").alias("ledger_period"), "source_file", "line_no",
-                    "customer_internal_id", "amount", "statement_period", "country",
-                    "order_id"))
+    statement = settled.withColumnRenamed("period", "statement_period").withColumn(
+        "pair_rank", F.row_number().over(Window.partitionBy(*key).orderBy(
+            period_ordinal(F.col("statement_period")), "country", "order_id")).cast("long"))
+    booked = ledger_refunds.withColumn("ordinal", period_ordinal(F.col("period")))
+    events = booked.select(*key, "ordinal", F.lit(1).alias("booked"), "period", "source_file", "line_no").unionByName(
+        settled.select(*key, period_ordinal(F.col("period")).alias("ordinal"), F.lit(0).alias("booked")),
+        allowMissingColumns=True)
+    in_time = Window.partitionBy(*key).orderBy("ordinal", "booked", "source_file", "line_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    counted = events.withColumns({"n": F.sum("booked").over(in_time),
+                                  "available": F.sum(1 - F.col("booked")).over(in_time)}).filter("booked = 1")
+    late = F.greatest(F.lit(0), F.max(F.col("n") - F.col("available")).over(in_time))
+    ranked = counted.withColumn("late", late).withColumn(
+        "late_before", F.coalesce(F.lag("late").over(Window.partitionBy(*key).orderBy("n")), F.lit(0)))
+    paired = ranked.filter("late = late_before").withColumn("pair_rank", F.col("n") - F.col("late"))
+    return paired.join(statement, key + ["pair_rank"]).select(
+        F.col("period").alias("ledger_period"), "source_file", "line_no", "customer_internal_id",
+        "amount", "statement_period", "country", "order_id")

@@ -1,13 +1,9 @@
-"""Join building blocks used by every job.
+"""Checks and predicates for joins.
 
-* ``unique_keys`` makes a lookup table fail the job when its key repeats, so
-  a bad dimension can never multiply amounts. The check is a scalar subquery
-  evaluated once by Spark, not a driver-side loop.
-* ``broadcast_if_small`` broadcasts a configuration table only after its row
-  count has been checked against a bound, and otherwise leaves the plan to a
-  shuffle join (with AQE free to broadcast at run time).
-* ``salted_left_join`` spreads a hot key of a large fact table over several
-  tasks by replicating the (small) dimension side a fixed number of times.
+``unique_keys`` makes a lookup table fail the job when its key repeats, so a bad
+dimension can never multiply amounts. The check is a scalar subquery evaluated
+once by Spark. Joins themselves are plain: Spark broadcasts a side by its size
+in bytes and splits skewed partitions at run time.
 """
 
 from __future__ import annotations
@@ -15,10 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a configuration table is broadcast.
-BROADCAST_ROW_LIMIT = 100_000
-
-
 def unique_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """The table unchanged, except that reading it fails when a non-null
     value of ``key`` occurs more than once."""
@@ -32,37 +24,6 @@ def unique_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     return df.withColumn(key, guard.cast(df.schema[key].dataType))
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a table whose row count is at most ``limit``.
-
-    Used for configuration tables (fee accounts, brand routes, country
-    settings, tax counterparties). Larger tables are returned as they are,
-    so the join falls back to a shuffle.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
-def salted_left_join(fact: DataFrame, dim: DataFrame, on: list[str],
-                     salt_from: list[str], buckets: int) -> DataFrame:
-    """Left equi-join that tolerates one key holding a large share of the
-    fact rows.
-
-    Each fact row gets a salt in [0, buckets) from a hash of ``salt_from``
-    (columns that identify the row, so a retried task computes the same salt)
-    and the dimension is replicated once per salt value. A hot key is then
-    joined by ``buckets`` tasks instead of one. The dimension must be small
-    relative to the fact table; it is one row per key.
-    """
-    if buckets <= 1:
-        return fact.join(dim, on, "left")
-    salted_fact = fact.withColumn(
-        "_salt", F.pmod(F.xxhash64(*salt_from), F.lit(buckets)).cast("int"))
-    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_fact.join(salted_dim, on + ["_salt"], "left").drop("_salt")
-
-
 def null_safe_in(col: Column, values: tuple[str, ...]) -> Column:
     """``col IN values`` that is false, not null, for a null col."""
     return F.coalesce(col.isin(*values), F.lit(False))

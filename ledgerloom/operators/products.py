@@ -29,7 +29,7 @@ from ledgerloom.config import (
 )
 from ledgerloom.functions.money import money_sum
 from ledgerloom.functions.skus import strip_sku_affixes
-from ledgerloom.operators.joins import salted_left_join, unique_keys
+from ledgerloom.operators.joins import unique_keys
 
 PRODUCT_COLUMNS = ("product", "brand", "product_type", "product_internal_id")
 
@@ -108,15 +108,14 @@ def sku_dimensions(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
             .select("raw_sku", "resolved_sku", "cleaned", *PRODUCT_COLUMNS))
 
 
-def attach_products(lines: DataFrame, dims: DataFrame, salt_buckets: int = 16) -> DataFrame:
+def attach_products(lines: DataFrame, dims: DataFrame) -> DataFrame:
     """Lines with raw_sku, resolved_sku, cleaned and product columns.
 
     Row count is unchanged. Lines without a SKU bypass the join.
     """
     with_sku = lines.filter(F.col("sku").isNotNull()).withColumn("raw_sku", F.col("sku"))
     without_sku = lines.filter(F.col("sku").isNull()).withColumn("raw_sku", F.col("sku"))
-    joined = salted_left_join(with_sku, dims, ["raw_sku"], ["source_file", "line_no"],
-                              salt_buckets)
+    joined = with_sku.join(dims, "raw_sku", "left")
     empty_dims = {
         "resolved_sku": F.lit(None).cast("string"),
         "cleaned": F.lit(False),

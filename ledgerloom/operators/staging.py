@@ -21,7 +21,7 @@ from ledgerloom.functions.money import (
     parse_grouped_number,
 )
 from ledgerloom.functions.runs import country_of, period_label, period_of
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import unique_keys
 
 STAGED_STATEMENT_COLUMNS = (
     "source_file", "line_no", "period", "country", "period_label", "settlement_id",
@@ -60,11 +60,10 @@ def drop_repeated_headers(settlement_lines: DataFrame) -> DataFrame:
 def one_copy_per_line(df: DataFrame) -> DataFrame:
     """Keep one copy of lines delivered more than once.
 
-    Copies share (source_file, line_no) and are identical, so the de-duplication
-    is a hash aggregate on that key; its map-side combine folds copies that
-    sit in the same input split before anything is shuffled.
+    Copies are equal in every column, so this is a hash aggregate, which folds
+    copies of the same input split before anything is shuffled.
     """
-    return df.dropDuplicates(["source_file", "line_no"])
+    return df.distinct()
 
 
 def stage_settlement_lines(settlement_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -151,12 +150,12 @@ def stage_ledger_payment_lines(ledger_payment_lines: DataFrame) -> tuple[DataFra
 def run_directory(staged_statement: DataFrame, run_countries: DataFrame) -> DataFrame:
     """One row per run with its label and country configuration.
 
-    Fails the job when a run's country has no configuration row.
+    Fails the job when a run's country has no configuration row or several.
     """
     runs = staged_statement.select("period", "country").distinct()
-    config = broadcast_if_small(run_countries.select(
+    config = unique_keys(run_countries, "country", "run_countries").select(
         F.col("country").alias("cfg_country"), "region_label", "recon_variant",
-        "levy_account_id"))
+        "levy_account_id")
     joined = runs.join(config, runs["country"] == config["cfg_country"], "left")
     missing = F.col("cfg_country").isNull()
     return joined.select(

@@ -26,7 +26,7 @@ from ledgerloom.operators import (
     returns,
     staging,
 )
-from ledgerloom.session import checkpoint_root, new_run_dir
+from ledgerloom.session import new_run_dir
 from ledgerloom.sources.tables import InputTables
 
 RUN = ["period", "country"]
@@ -39,7 +39,7 @@ class MonthlyClose:
                  persist: bool = True):
         self.tables = tables
         self.config = config or ReconConfig()
-        self.persist = persist and checkpoint_root(tables.spark) is not None
+        self.persist = persist
         self._stage_dir: str | None = None
         self._stage_count = 0
 
@@ -140,7 +140,7 @@ class MonthlyClose:
     @cached_property
     def order_customers(self) -> DataFrame:
         return self.stage(customers.order_customers(
-            self.order_customer_names, self.tables.customer_codes, self.config.salt_buckets))
+            self.order_customer_names, self.tables.customer_codes))
 
     def with_customers(self, lines: DataFrame) -> DataFrame:
         return customers.attach_customers(lines, self.order_customers,
@@ -188,7 +188,7 @@ class MonthlyClose:
         return self.stage(products.sku_dimensions(self.resolve_skus, self.catalog))
 
     def with_products(self, lines: DataFrame) -> DataFrame:
-        return products.attach_products(lines, self.sku_dimensions, self.config.salt_buckets)
+        return products.attach_products(lines, self.sku_dimensions)
 
     @cached_property
     def attach_products(self) -> DataFrame:
@@ -387,8 +387,14 @@ class MonthlyClose:
 
     @cached_property
     def export_journals(self) -> DataFrame:
-        status = self.balance_check.select(*RUN, "journal", "status")
-        return self.journals.join(status, RUN + ["journal"], "left").select(
+        """Both journals as they are to be imported: with the sum-check
+        correction if the configuration asks for it."""
+        final, balance = self.journals, self.balance_check
+        if self.config.correct_sum_check:
+            final = self.corrected_journals
+            balance = journals.balance_check(journals.journal_totals(final))
+        status = balance.select(*RUN, "journal", "status")
+        return final.join(status, RUN + ["journal"], "left").select(
             *RUN, "journal", "status", "external_id", "account_id", "dr", "cr", "name", "memo",
             "department", "product", "brand", "technology", "channel", "region",
             "line_role", "order_id", "line_seq")

@@ -1,11 +1,12 @@
 """The monthly close as a restartable batch job, and report publishing.
 
-``close_period_runs`` validates the lookups, runs every job for the runs not
-yet completed and writes all outputs partitioned by run. Each invocation
-writes into its own ``attempt=<id>`` partition and, once every output of a
-run is written, records the run in ``_runs_complete``. Readers join outputs
-with that record, so a run half-written by a stopped attempt is invisible,
-a restart redoes only unfinished runs, and nothing is ever deleted.
+``run_close`` closes the runs that are not closed yet. It first records them as
+an attempt, then writes one output table after the other into the attempt's
+partition, then records the runs as complete, and last writes the import files
+from the completed outputs. If it is stopped, the next call goes on with the
+same attempt and the same runs, and writes only what isn't finished: Spark marks
+a finished write with a ``_SUCCESS`` file and keeps an unfinished one out of
+sight. Nothing is ever deleted or written twice.
 """
 
 from __future__ import annotations
@@ -25,7 +26,13 @@ from ledgerloom.sources.partitioned import read_partitioned
 from ledgerloom.sources.tables import InputTables
 
 RUN = ["period", "country"]
-COMPLETE = "_runs_complete"
+COMPLETE, ATTEMPTS = "_runs_complete", "_attempts"
+KEYS = ", period string, country string, attempt string"
+
+# The outputs of a close, by the property of MonthlyClose that gives them.
+OUTPUTS = ("staged_statement", "statement_rejects", "staged_order_lines", "staged_payments", "reconcile_orders",
+           "report_reasons", "missing_customer_ids", "fee_summary", "brand_fee_summary", "export_journals",
+           "balance_check", "sum_check", "manual_rma_entries", "rma_upload")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -34,119 +41,134 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def completed_runs(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    path = os.path.join(out_dir, COMPLETE)
-    return spark.read.parquet(path) if _exists(spark, path) else None
-
-
-def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """An output table restricted to completed runs and their attempts."""
-    done = completed_runs(spark, out_dir).select(*RUN, "attempt")
-    data = read_partitioned(spark, os.path.join(out_dir, table))
-    return data.join(F.broadcast(done), RUN + ["attempt"], "inner").drop("attempt")
-
-
-def _pending_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> InputTables:
-    """Input tables limited to runs (statement) and periods (ledger) that
-    still have to be closed."""
-    tables = InputTables(spark, tables_dir)
-    done = completed_runs(spark, out_dir)
-    if done is None:
-        return tables
-    runs = done.select(*RUN).distinct()
-    lines = tables.settlement_lines.withColumns({
-        "_period": period_of(F.col("source_file")), "_country": country_of(F.col("source_file"))})
-    pending_lines = lines.join(
-        F.broadcast(runs.withColumnsRenamed({"period": "_period", "country": "_country"})),
-        ["_period", "_country"], "left_anti").drop("_period", "_country")
-    tables.override("settlement_lines", pending_lines)
+def _finished(spark: SparkSession, path: str) -> bool:
+    return _exists(spark, os.path.join(path, "_SUCCESS"))
+
+
+def _runs(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The runs and attempts of a record, which may not exist yet."""
+    path = os.path.join(out_dir, table)
+    schema = KEYS.removeprefix(", ")
+    return read_partitioned(spark, path, schema) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def read_output(spark: SparkSession, out_dir: str, table: str, columns: str) -> DataFrame:
+    """Columns (a DDL string) of an output table, with the run, for completed runs."""
+    data = read_partitioned(spark, os.path.join(out_dir, table), columns + KEYS)
+    return data.join(_runs(spark, out_dir, COMPLETE), RUN + ["attempt"], "left_semi")
+
+
+def _of_runs(tables: InputTables, runs: DataFrame) -> InputTables:
+    """The input tables with the statement lines of some runs only. The ledger
+    stays whole: orders are paid and refunded in other periods too."""
+    lines = tables.settlement_lines
+    keys = runs.select(*RUN).toDF("_period", "_country")
+    own = (period_of(F.col("source_file")) == F.col("_period")) & (
+        country_of(F.col("source_file")) == F.col("_country"))
+    tables.override("settlement_lines", lines.join(keys, own, "left_semi"))
     return tables
 
 
-def _write_run_table(df: DataFrame, out_dir: str, table: str, attempt: str) -> None:
-    (df.withColumn("attempt", F.lit(attempt))
-     .write.mode("append").partitionBy("attempt", *RUN).parquet(os.path.join(out_dir, table)))
+def _open_attempt(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[str | None, DataFrame]:
+    """The attempt to go on with and its runs; a new one if none was stopped."""
+    done = _runs(spark, out_dir, COMPLETE)
+    started = _runs(spark, out_dir, ATTEMPTS).join(done, "attempt", "left_anti")
+    stopped = started.select("attempt").first()
+    if stopped is None:
+        attempt = uuid.uuid4().hex
+        lines = InputTables(spark, tables_dir).settlement_lines
+        found = lines.select(period_of(F.col("source_file")).alias("period"),
+                             country_of(F.col("source_file")).alias("country")).distinct()
+        pending = found.join(done, RUN, "left_anti")
+        if pending.isEmpty():
+            return None, pending
+        pending.write.parquet(os.path.join(out_dir, ATTEMPTS, f"attempt={attempt}"))
+    else:
+        attempt = stopped["attempt"]
+    return attempt, _runs(spark, out_dir, ATTEMPTS).filter(F.col("attempt") == attempt)
 
 
 def write_journal_exports(export: DataFrame, path: str) -> None:
     """Ledger-import CSV files per run, journal and status, with display
-    headers; JE1 sorted by account id as text, JE2 in posting order."""
+    headers; JE1 sorted by account id as text, JE2 in posting order. Large runs
+    are split over several files, whose names follow the order."""
     sort_key = F.when(F.col("journal") == JE1, F.col("account_id")).otherwise(
         F.lpad(F.col("line_seq").cast("string"), 6, "0"))
     display = [F.col(c).cast("string").alias(h) for c, h in EXPORT_HEADERS]
-    (export.withColumn("_sort", sort_key)
-     .repartition(*RUN, "journal")
-     .sortWithinPartitions(*RUN, "journal", "_sort", "memo")
+    order = [*RUN, "journal", "status", "_sort", "memo"]
+    (export.withColumn("_sort", sort_key).repartitionByRange(*order).sortWithinPartitions(*order)
      .select(*RUN, "journal", "status", *display)
-     .write.mode("append").partitionBy(*RUN, "journal", "status")
-     .option("header", True).csv(path))
-
-
-def write_rma_files(manual: DataFrame, upload: DataFrame, path: str) -> None:
-    """Manual RMA list and bulk-upload file per run, with import headers."""
-    (manual.repartition(*RUN).sortWithinPartitions(*RUN, "txn_internal_id")
-     .select(*RUN, F.col("txn_internal_id").alias("Internal ID"),
-             F.col("order_id").alias("Marketplace Order ID"), F.col("item").alias("Item"),
-             F.col("grand_total").alias("Grand Total"), F.col("sale").alias("Sale"),
-             F.col("credit").alias("Credit"), F.col("delta").alias("Delta"))
-     .write.mode("append").partitionBy(*RUN).option("header", True)
-     .csv(os.path.join(path, "manual")))
-    (upload.repartition(*RUN).sortWithinPartitions(*RUN, "txn_internal_id")
-     .select(*RUN, F.col("txn_internal_id").alias("Internal ID"),
-             F.col("fba_refund").alias("FBA Refund"))
-     .write.mode("append").partitionBy(*RUN).option("header", True)
-     .csv(os.path.join(path, "upload")))
+     .write.partitionBy(*RUN, "journal", "status").option("header", True).csv(path))
+
+
+def _write_csv(df: DataFrame, path: str, headers: dict[str, str]) -> None:
+    order = [*RUN, "txn_internal_id"]
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+     .select(*RUN, *(F.col(c).alias(h) for c, h in headers.items()))
+     .write.partitionBy(*RUN).option("header", True).csv(path))
+
+
+def write_manual_rmas(manual: DataFrame, path: str) -> None:
+    """The returns to raise by hand, per run."""
+    _write_csv(manual, path, {"txn_internal_id": "Sales Order : Internal ID", "order_id": "Marketplace Order ID",
+                              "item": "Item", "grand_total": "Grand Total", "sale": "Sale", "credit": "Credit",
+                              "delta": "Delta"})
+
+
+def write_rma_upload(upload: DataFrame, path: str) -> None:
+    """The returns for bulk upload, per run."""
+    _write_csv(upload, path, {"txn_internal_id": "Sales Order : Internal ID", "fba_refund": "FBA Refund"})
+
+
+# The import files, with the columns of the outputs that they are written from.
+EXPORTS = {
+    "export_journals": (write_journal_exports, ", ".join(
+        ["journal string", "status string", "line_seq long",
+         *(f"{c} {'decimal(18,2)' if c in ('dr', 'cr') else 'string'}" for c, _ in EXPORT_HEADERS)])),
+    "manual_rma_entries": (write_manual_rmas, "txn_internal_id long, order_id string, item string, grand_total "
+                           "decimal(18,2), sale decimal(18,2), credit decimal(18,2), delta decimal(18,2)"),
+    "rma_upload": (write_rma_upload, "txn_internal_id long, fba_refund string"),
+}
 
 
 def run_close(spark: SparkSession, tables_dir: str, out_dir: str,
               config: ReconConfig | None = None) -> DataFrame:
     """Close every pending run into ``out_dir`` and return one status row
     per completed run."""
-    close = MonthlyClose(_pending_tables(spark, tables_dir, out_dir), config)
-    if close.validate_dimension_keys.limit(1).count() > 0:
-        raise ValueError("lookup tables have duplicate keys; see validate_dimension_keys")
-    attempt = uuid.uuid4().hex
-    runs = close.run_directory
-    if runs.limit(1).count() > 0:
-        outputs = {
-            "staged_statement": close.staged_statement,
-            "statement_rejects": close.statement_rejects,
-            "reconcile_orders": close.reconcile_orders,
-            "report_reasons": close.report_reasons,
-            "missing_customer_ids": close.missing_customer_ids,
-            "fee_summary": close.fee_summary,
-            "brand_fee_summary": close.brand_fee_summary,
-            "journals": close.export_journals,
-            "balance_check": close.balance_check,
-            "sum_check": close.sum_check,
-            "manual_rma_entries": close.manual_rma_entries,
-            "rma_upload": close.rma_upload,
-        }
-        for table, df in outputs.items():
-            _write_run_table(df, out_dir, table, attempt)
-        write_journal_exports(close.export_journals,
-                              os.path.join(out_dir, "exports", f"attempt={attempt}", "journals"))
-        write_rma_files(close.manual_rma_entries, close.rma_upload,
-                        os.path.join(out_dir, "exports", f"attempt={attempt}", "rma"))
-        (runs.select(*RUN).withColumn("attempt", F.lit(attempt))
-         .withColumn("completed_at", F.current_timestamp())
-         .write.mode("append").parquet(os.path.join(out_dir, COMPLETE)))
+    attempt, runs = _open_attempt(spark, tables_dir, out_dir)
+    if attempt is not None:
+        close = MonthlyClose(_of_runs(InputTables(spark, tables_dir), runs), config)
+        if not close.validate_dimension_keys.isEmpty():
+            raise ValueError("lookup tables have duplicate keys; see validate_dimension_keys")
+        for table in OUTPUTS:
+            path = os.path.join(out_dir, table, f"attempt={attempt}")
+            if not _finished(spark, path):
+                output = getattr(close, table)
+                # Ledger tables have a period but no country.
+                keys = [c for c in RUN if c in output.columns]
+                output.hint("rebalance", *keys).write.partitionBy(*keys).parquet(path)
+        runs.select(*RUN).write.parquet(os.path.join(out_dir, COMPLETE, f"attempt={attempt}"))
+    for row in _runs(spark, out_dir, COMPLETE).select("attempt").distinct().collect():
+        for table, (write, columns) in EXPORTS.items():
+            path = os.path.join(out_dir, "exports", f"attempt={row['attempt']}", table)
+            if not _finished(spark, path):
+                write(read_output(spark, out_dir, table, columns).filter(F.col("attempt") == row["attempt"]), path)
     return close_status(spark, out_dir)
 
 
 def close_status(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per completed run: order counts, journal balance, overall
     sum-check difference and RMA count."""
-    recon = read_output(spark, out_dir, "reconcile_orders").groupBy(*RUN).agg(
+    recon = read_output(spark, out_dir, "reconcile_orders", "band string").groupBy(*RUN).agg(
         F.count(F.lit(1)).alias("recon_orders"),
         F.count_if(F.col("band") == BAND_RED).alias("red_orders"))
-    balance = read_output(spark, out_dir, "balance_check").groupBy(*RUN).agg(
+    balance = read_output(spark, out_dir, "balance_check", "journal string, balanced boolean").groupBy(*RUN).agg(
         F.bool_and(F.when(F.col("journal") == JE1, F.col("balanced"))).alias("je1_balanced"),
         F.bool_and(F.when(F.col("journal") == JE2, F.col("balanced"))).alias("je2_balanced"))
-    checks = read_output(spark, out_dir, "sum_check").select(*RUN, "overall_difference")
-    rma = read_output(spark, out_dir, "manual_rma_entries").groupBy(*RUN).agg(
+    checks = read_output(spark, out_dir, "sum_check", "overall_difference decimal(18,2)").drop("attempt")
+    rma = read_output(spark, out_dir, "manual_rma_entries", "order_id string").groupBy(*RUN).agg(
         F.count(F.lit(1)).alias("rma_orders"))
-    runs = completed_runs(spark, out_dir).select(*RUN).distinct()
+    runs = _runs(spark, out_dir, COMPLETE).select(*RUN).distinct()
     return (runs.join(recon, RUN, "left").join(balance, RUN, "left")
             .join(checks, RUN, "left").join(rma, RUN, "left")
             .select(*RUN,
@@ -179,7 +201,7 @@ def publish_reports(close: MonthlyClose, out_dir: str) -> DataFrame:
     for name, df in reports.items():
         path = os.path.join(out_dir, name)
         df.write.mode("append").partitionBy(*RUN).parquet(path)
-        counts.append(read_partitioned(close.tables.spark, path).groupBy(*RUN)
+        counts.append(read_partitioned(close.tables.spark, path, "period string, country string").groupBy(*RUN)
                       .agg(F.count(F.lit(1)).alias("rows"))
                       .withColumn("report", F.lit(name)))
     index = counts[0]

@@ -281,9 +281,9 @@ def stream_stage_settlement_lines(spark: SparkSession, tables_dir: str) -> DataF
     from ledgerloom.streaming.settlements import stage_stream
     staged, _ = stage_stream(spark, _settlement_source(tables_dir),
                              _stream_dir(spark, "stream-stage"))
-    from ledgerloom.operators.staging import STAGED_STATEMENT_COLUMNS
+    from ledgerloom.plans.stage_store import statement_schemas
     from ledgerloom.sources.partitioned import read_partitioned
-    return read_partitioned(spark, staged).select(*STAGED_STATEMENT_COLUMNS)
+    return read_partitioned(spark, staged, statement_schemas(spark)[0])
 
 
 def stream_settlement_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,4 +299,4 @@ def stream_order_recon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_recon_stream(
         spark, _settlement_source(tables_dir), _stream_dir(spark, "stream-recon"),
         close.order_customers, missing_name_customer_id(close.tables.customer_codes),
-        close.ledger_order_amounts, close.ledger_tax_amounts, close.config)
+        close.stage(close.ledger_order_amounts), close.stage(close.ledger_tax_amounts), close.config)

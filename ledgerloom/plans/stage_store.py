@@ -19,14 +19,23 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.operators import staging
 from ledgerloom.sources.partitioned import read_partitioned
+from ledgerloom.sources.tables import TABLE_COLUMNS
 
 RUN = ["period", "country"]
 KEY = ["source_file", "line_no"]
 
 
+def statement_schemas(spark: SparkSession) -> tuple[StructType, StructType]:
+    """The schemas of staged lines and of rejects."""
+    lines = ", ".join(f"{c} {'long' if c == 'line_no' else 'string'}" for c in TABLE_COLUMNS["settlement_lines"])
+    staged, rejects = staging.stage_settlement_lines(spark.createDataFrame([], lines))
+    return staged.schema, rejects.schema
+
+
 class StagedStatementStore:
     """Versioned run partitions of the staged statement and its rejects."""
 
@@ -54,9 +63,11 @@ class StagedStatementStore:
         versions = self._current_versions()
         if versions is None or not self._exists(name):
             return None
-        table = read_partitioned(self.spark, self._path(name)).withColumn(
+        staged, rejects = statement_schemas(self.spark)
+        schema = StructType((staged if name == "staged" else rejects).fields).add("version", "string")
+        table = read_partitioned(self.spark, self._path(name), schema).withColumn(
             "version", F.col("version").cast("int"))
-        return table.join(F.broadcast(versions), RUN + ["version"], "inner").select(*columns)
+        return table.join(versions, RUN + ["version"], "inner").select(*columns)
 
     def current(self) -> tuple[DataFrame | None, DataFrame | None]:
         """The current staged lines and rejects (None before the first merge)."""

@@ -9,15 +9,18 @@ partition parsing happen when the DataFrame is created).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _INFERENCE = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
 
-def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A partitioned table with every partition column read as a string."""
+def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The columns of ``schema`` from a partitioned Parquet table, partition columns
+    as strings. A table that was written without rows has no files and reads as
+    empty."""
     previous = spark.conf.get(_INFERENCE, "true")
     spark.conf.set(_INFERENCE, "false")
     try:
-        return spark.read.format(fmt).load(path)
+        return spark.read.schema(schema).parquet(path)
     finally:
         spark.conf.set(_INFERENCE, previous)

@@ -22,6 +22,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.config import FACILITATOR_TAX_COMPONENT, ORDER_COMPONENTS, ReconConfig
@@ -79,9 +80,10 @@ def _append_versions(path: str):
     return write
 
 
-def latest_versions(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+def latest_versions(spark: SparkSession, path: str, key: list[str], schema: StructType) -> DataFrame:
     """The current row per key of a versioned sink (highest batch id)."""
-    versions = read_partitioned(spark, path).withColumn("batch_id", F.col("batch_id").cast("long"))
+    versions = read_partitioned(spark, path, StructType(schema.fields).add("batch_id", "string")).withColumn(
+        "batch_id", F.col("batch_id").cast("long"))
     latest = versions.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
     return versions.join(latest, key + ["batch_id"], "inner").drop("batch_id").dropDuplicates(key)
 
@@ -99,7 +101,7 @@ def settlement_payouts_stream(spark: SparkSession, source: str, out_dir: str,
     sink = os.path.join(out_dir, "payouts")
     writer = totals.writeStream.outputMode("update").foreachBatch(_append_versions(sink))
     _run(writer, os.path.join(out_dir, "_checkpoints", "payouts"))
-    current = latest_versions(spark, sink, ["settlement_id"])
+    current = latest_versions(spark, sink, ["settlement_id"], totals.schema)
     return current.select(
         "settlement_id", "period", "country", "payout", "line_sum",
         (F.col("payout") - F.col("line_sum")).cast("decimal(18,2)").alias("gap"), "line_count")
@@ -131,14 +133,16 @@ def order_recon_stream(spark: SparkSession, source: str, out_dir: str,
     pivot = enriched.groupBy(*reconcile.ORDER, *reconcile.CUSTOMER_COLUMNS).agg(*sums)
     sink = os.path.join(out_dir, "recon")
 
-    def rematch(batch: DataFrame, batch_id: int) -> None:
+    def matched(batch: DataFrame) -> DataFrame:
         grand_total = sum((F.col(c) for c in reconcile.COMPONENT_COLUMNS), F.lit(0))
         with_total = batch.withColumn("grand_total", grand_total.cast("decimal(18,2)"))
         recon = reconcile.reconcile_orders(with_total, amounts, taxes, config.tolerance)
-        _append_versions(sink)(recon.select(
-            *reconcile.ORDER, "grand_total", "sale", "credit", "tax_adjust", "delta", "band",
-            "reason"), batch_id)
+        return recon.select(*reconcile.ORDER, "grand_total", "sale", "credit", "tax_adjust", "delta",
+                            "band", "reason")
+
+    def rematch(batch: DataFrame, batch_id: int) -> None:
+        _append_versions(sink)(matched(batch), batch_id)
 
     writer = pivot.writeStream.outputMode("update").foreachBatch(rematch)
     _run(writer, os.path.join(out_dir, "_checkpoints", "recon"))
-    return latest_versions(spark, sink, reconcile.ORDER)
+    return latest_versions(spark, sink, reconcile.ORDER, matched(pivot).schema)

@@ -51,3 +51,28 @@ def test_refund_matching_pairs_each_refund_once(spark):
                  for r in followup.match_refunds_by_customer(ledger, settled).collect())
     # O4 was settled after the ledger booked the refund, so it is no match.
     assert got == [(1, "O1"), (2, "O2")]
+
+
+def test_short_and_constant_histories_are_no_anomalies(spark):
+    # Fees of one, two and six periods; the last one never changes.
+    rows = [(f"0{m}.2026", "US", "Fee", "Other", fee, False, Decimal(amount))
+            for fee, months, amount in (("One", 1, "5.00"), ("Two", 2, "7.10"), ("Same", 6, "-3.33"))
+            for m in range(1, months + 1)]
+    summary = spark.createDataFrame(
+        rows, "period string, country string, amount_type string, transaction_type string, "
+              "amount_description string, is_total boolean, amount decimal(18,2)")
+    accounts = spark.createDataFrame([], "amount_description string, account_name string, account_id string")
+    found = followup.fee_anomalies(summary, accounts).collect()
+    assert len(found) == 9 and not any(r.is_anomaly for r in found)
+
+
+def test_refunds_skip_periods_that_do_not_fit(spark):
+    ledger = spark.createDataFrame(
+        [(f"0{m}.2026", "f", m, "C1 A", "9001", Decimal("-20.00")) for m in (2, 5)],
+        "period string, source_file string, line_no long, name string, "
+        "customer_internal_id string, amount decimal(18,2)")
+    settled = spark.createDataFrame(
+        [("03.2026", "US", "O1", "9001", Decimal("-20.00"))],
+        "period string, country string, order_id string, customer_internal_id string, amount decimal(18,2)")
+    found = followup.match_refunds_by_customer(ledger, settled).collect()
+    assert [(r.ledger_period, r.order_id) for r in found] == [("05.2026", "O1")]
