@@ -36,10 +36,12 @@ class MonthlyClose:
     """All outputs of a close for the runs found in the input tables."""
 
     def __init__(self, tables: InputTables, config: ReconConfig | None = None,
-                 persist: bool = True):
+                 persist: bool = True, statement: tuple[DataFrame, DataFrame] | None = None):
+        """``statement``: staged lines and rejects to use instead of the settlement lines."""
         self.tables = tables
         self.config = config or ReconConfig()
         self.persist = persist
+        self.statement = statement
         self._stage_dir: str | None = None
         self._stage_count = 0
 
@@ -68,7 +70,7 @@ class MonthlyClose:
     # ---- staging -----------------------------------------------------------
     @cached_property
     def _statement_stage(self) -> tuple[DataFrame, DataFrame]:
-        return staging.stage_settlement_lines(self.tables.settlement_lines)
+        return self.statement or staging.stage_settlement_lines(self.tables.settlement_lines)
 
     @cached_property
     def staged_statement(self) -> DataFrame:

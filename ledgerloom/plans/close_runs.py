@@ -21,8 +21,9 @@ from ledgerloom.config import BAND_RED, JE1, JE2, ReconConfig
 from ledgerloom.functions.runs import country_of, period_of
 from ledgerloom.operators.journals import EXPORT_HEADERS
 from ledgerloom.plans.close import MonthlyClose
+from ledgerloom.plans.stage_store import StagedStatementStore
 from ledgerloom.session import new_run_dir
-from ledgerloom.sources.partitioned import read_partitioned
+from ledgerloom.sources.partitioned import path_exists, read_partitioned
 from ledgerloom.sources.tables import InputTables
 
 RUN = ["period", "country"]
@@ -35,21 +36,15 @@ OUTPUTS = ("staged_statement", "statement_rejects", "staged_order_lines", "stage
            "balance_check", "sum_check", "manual_rma_entries", "rma_upload")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _finished(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, os.path.join(path, "_SUCCESS"))
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def _runs(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """The runs and attempts of a record, which may not exist yet."""
     path = os.path.join(out_dir, table)
     schema = KEYS.removeprefix(", ")
-    return read_partitioned(spark, path, schema) if _exists(spark, path) else spark.createDataFrame([], schema)
+    return read_partitioned(spark, path, schema) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def read_output(spark: SparkSession, out_dir: str, table: str, columns: str) -> DataFrame:
@@ -69,16 +64,14 @@ def _of_runs(tables: InputTables, runs: DataFrame) -> InputTables:
     return tables
 
 
-def _open_attempt(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[str | None, DataFrame]:
-    """The attempt to go on with and its runs; a new one if none was stopped."""
+def _open_attempt(spark: SparkSession, found: DataFrame, out_dir: str) -> tuple[str | None, DataFrame]:
+    """The attempt to go on with and its runs; if none was stopped, a new one for
+    the found runs that aren't closed."""
     done = _runs(spark, out_dir, COMPLETE)
     started = _runs(spark, out_dir, ATTEMPTS).join(done, "attempt", "left_anti")
     stopped = started.select("attempt").first()
     if stopped is None:
         attempt = uuid.uuid4().hex
-        lines = InputTables(spark, tables_dir).settlement_lines
-        found = lines.select(period_of(F.col("source_file")).alias("period"),
-                             country_of(F.col("source_file")).alias("country")).distinct()
         pending = found.join(done, RUN, "left_anti")
         if pending.isEmpty():
             return None, pending
@@ -132,12 +125,23 @@ EXPORTS = {
 
 
 def run_close(spark: SparkSession, tables_dir: str, out_dir: str,
-              config: ReconConfig | None = None) -> DataFrame:
+              config: ReconConfig | None = None,
+              statement: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Close every pending run into ``out_dir`` and return one status row
-    per completed run."""
-    attempt, runs = _open_attempt(spark, tables_dir, out_dir)
+    per completed run. With ``statement``, the staged lines and rejects of an
+    earlier staging, the settlement lines aren't read."""
+    tables = InputTables(spark, tables_dir)
+    if statement is None:
+        found = tables.settlement_lines.select(period_of(F.col("source_file")).alias("period"),
+                                               country_of(F.col("source_file")).alias("country"))
+    else:
+        found = statement[0].select(*RUN).union(statement[1].select(*RUN))
+    attempt, runs = _open_attempt(spark, found.distinct(), out_dir)
     if attempt is not None:
-        close = MonthlyClose(_of_runs(InputTables(spark, tables_dir), runs), config)
+        if statement is None:
+            close = MonthlyClose(_of_runs(tables, runs), config)
+        else:
+            close = MonthlyClose(tables, config, statement=tuple(t.join(runs, RUN, "left_semi") for t in statement))
         if not close.validate_dimension_keys.isEmpty():
             raise ValueError("lookup tables have duplicate keys; see validate_dimension_keys")
         for table in OUTPUTS:
@@ -184,6 +188,14 @@ def close_period_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_close(spark, tables_dir, new_run_dir(spark, "close"))
 
 
+def close_from_staged_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the settlement lines into a store of their own, then close every run
+    from what was written there; returns the per-run status."""
+    store = StagedStatementStore(spark, new_run_dir(spark, "staged-statement"))
+    store.merge(InputTables(spark, tables_dir).settlement_lines)
+    return run_close(spark, tables_dir, new_run_dir(spark, "close"), statement=store.current())
+
+
 REPORTS = ("recon_summary", "red_deltas", "missing_customer_ids", "overall_fees", "brand_fees")
 
 

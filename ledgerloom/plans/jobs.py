@@ -8,16 +8,27 @@ Spark's cached metadata and, within a query, its shuffles.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.config import ReconConfig
 from ledgerloom.plans.close import MonthlyClose
+from ledgerloom.sources import report_files
 
 
 def _close(spark: SparkSession, tables_dir: str, **switches) -> MonthlyClose:
     return MonthlyClose.from_folder(spark, tables_dir, ReconConfig(**switches))
 
 
+def scan_settlement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report_files.scan_settlement_files(spark.read.parquet(os.path.join(tables_dir, "settlement_files.parquet")))
+
+
+def scan_payment_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report_files.scan_payment_report_files(spark.read.parquet(os.path.join(tables_dir, "payment_files.parquet")))
+
+
 def stage_settlement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _close(spark, tables_dir)._statement_stage[0]
 
@@ -272,7 +283,6 @@ def _stream_dir(spark: SparkSession, name: str) -> str:
 
 
 def _settlement_source(tables_dir: str) -> str:
-    import os
     return os.path.join(tables_dir, "settlement_lines.parquet")
 
 

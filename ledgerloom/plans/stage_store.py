@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators import staging
-from ledgerloom.sources.partitioned import read_partitioned
+from ledgerloom.sources.partitioned import path_exists, read_partitioned
 from ledgerloom.sources.tables import TABLE_COLUMNS
 
 RUN = ["period", "country"]
@@ -47,11 +47,7 @@ class StagedStatementStore:
         return os.path.join(self.root, name)
 
     def _exists(self, name: str) -> bool:
-        path = self._path(name)
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return path_exists(self.spark, self._path(name))
 
     def _current_versions(self) -> DataFrame | None:
         if not self._exists("versions"):

@@ -14,6 +14,13 @@ from pyspark.sql.types import StructType
 _INFERENCE = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The columns of ``schema`` from a partitioned Parquet table, partition columns
     as strings. A table that was written without rows has no files and reads as

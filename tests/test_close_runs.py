@@ -93,3 +93,12 @@ def test_a_country_listed_twice_stops_the_close(spark, tables):
     close.tables.override("run_countries", countries.union(countries))
     with pytest.raises(Exception, match="duplicate country"):
         close.run_directory.collect()
+
+
+def test_closing_from_a_staged_statement(spark, tables, tmp_path):
+    store = StagedStatementStore(spark, str(tmp_path / "store"))
+    store.merge(spark.read.parquet(f"{tables}/settlement_lines.parquet"))
+    again, direct = str(tmp_path / "again"), str(tmp_path / "direct")
+    status = close_runs.run_close(spark, tables, again, statement=store.current()).collect()
+    assert status == close_runs.run_close(spark, tables, direct).collect()
+    assert outputs(again) == outputs(direct)
