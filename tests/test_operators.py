@@ -58,7 +58,7 @@ def test_attach_customers_keeps_rows(spark):
                                   "period string, order_id string, name string")
     codes = spark.createDataFrame([("C1", "9001"), ("C2 ", "9002")],
                                   "customer_code string, customer_internal_id string")
-    out = customers.attach_customers(lines, customers.order_customers(names, codes, 4), codes)
+    out = customers.attach_customers(lines, customers.order_customers(names, codes), codes)
     got = {r["line_no"]: (r["name"], r["customer_code"], r["customer_internal_id"])
            for r in out.collect()}
     assert got == {1: ("C1 North", "C1", "9001"),
@@ -72,7 +72,7 @@ def test_duplicate_customer_code_fails(spark):
     codes = spark.createDataFrame([("C1", "1"), ("C1", "2")],
                                   "customer_code string, customer_internal_id string")
     with pytest.raises(Exception, match="duplicate customer_code"):
-        customers.order_customers(names, codes, 4).collect()
+        customers.order_customers(names, codes).collect()
 
 
 @pytest.mark.parametrize("delta,band", [("0.00", "matched"), ("20.00", "white"),
