@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerloom.config import MONEY
 
 
-
 def zero() -> Column:
     """Money zero."""
     return F.lit(0).cast(MONEY)
@@ -21,13 +20,3 @@ def signed_to_dr_cr(amount: Column) -> tuple[Column, Column]:
     dr = F.when(a < 0, F.abs(a)).otherwise(zero()).cast(MONEY)
     cr = F.when(a < 0, zero()).otherwise(a).cast(MONEY)
     return dr, cr
-
-
-def debit(amount: Column) -> tuple[Column, Column]:
-    """(dr, cr) that debits |amount| whatever its sign."""
-    return F.abs(amount).cast(MONEY), zero()
-
-
-def credit(amount: Column) -> tuple[Column, Column]:
-    """(dr, cr) that credits |amount| whatever its sign."""
-    return zero(), F.abs(amount).cast(MONEY)

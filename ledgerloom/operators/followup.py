@@ -1,6 +1,7 @@
-"""Follow-up work after the close: unusual fees and refunds without an order.
+"""Follow-up work after the close: unusual fees, refunds without an order and
+orders that stay open.
 
-Both jobs are built from aggregates and equi-joins only, so they scale with
+All jobs are built from aggregates and equi-joins only, so they scale with
 the statement and the ledger like the rest of the close.
 """
 
@@ -9,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.config import LEDGER_REFUND
+from ledgerloom.config import FACILITATOR_TAX_COMPONENT, LEDGER_REFUND, MONEY
 from ledgerloom.functions.money import money_sum
 from ledgerloom.functions.runs import period_ordinal
 from ledgerloom.operators.customers import customer_code_of
 from ledgerloom.operators.joins import unique_keys
-from ledgerloom.operators.reconcile import component_lines
+from ledgerloom.operators.reconcile import component_lines, ledger_order_amounts, ledger_tax_amounts
 
 RUN = ["period", "country"]
 CENT = 0.01
@@ -113,3 +114,30 @@ def match_refunds_by_customer(ledger_refunds: DataFrame, settled: DataFrame) ->
     return paired.join(statement, key + ["pair_rank"]).select(
         F.col("period").alias("ledger_period"), "source_file", "line_no", "customer_internal_id",
         "amount", "statement_period", "country", "order_id")
+
+
+def carry_forward_open_orders(staged_statement: DataFrame, staged_payments: DataFrame,
+                              staged_order_lines: DataFrame, tolerance: int = 20) -> DataFrame:
+    """Orders that still differ by more than the tolerance when all periods are
+    taken together, with the months since their last settlement.
+
+    Payments and refunds that came in another period than the sale clear here.
+    An order settled in two countries is held against its ledger amounts in both.
+    """
+    lines = component_lines(staged_statement).withColumn("ordinal", period_ordinal(F.col("period")))
+    withheld = (F.col("amount_description") == FACILITATOR_TAX_COMPONENT[0]) & (F.col("amount") != 0)
+    orders = lines.groupBy("country", "order_id").agg(
+        money_sum(F.col("amount")).alias("settled"), F.bool_or(withheld).alias("withheld"),
+        F.min_by("period", "ordinal").alias("first_period"), F.max_by("period", "ordinal").alias("last_period"),
+        F.max("ordinal").alias("last_ordinal"))
+    by_order = ("order_id",)
+    matched = (orders.join(ledger_order_amounts(staged_payments, by_order), "order_id", "left")
+               .join(ledger_tax_amounts(staged_order_lines, by_order), "order_id", "left"))
+    paid = F.coalesce(F.col("payment") + F.col("refund"), F.lit(0)).cast(MONEY)
+    tax = F.when(F.col("withheld"), F.coalesce(F.col("tax_all"), F.lit(0))).otherwise(F.lit(0)).cast(MONEY)
+    latest = lines.agg(F.max("ordinal")).scalar()
+    return (matched.withColumns({"paid": paid, "tax": tax})
+            .withColumn("balance", (F.col("settled") - F.col("paid") + F.col("tax")).cast(MONEY))
+            .filter(F.abs(F.col("balance")) > tolerance)
+            .select("country", "order_id", "settled", "paid", "tax", "balance", "first_period", "last_period",
+                    (latest - F.col("last_ordinal")).cast("long").alias("months_open")))

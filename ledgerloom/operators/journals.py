@@ -37,12 +37,13 @@ from ledgerloom.config import (
 )
 from ledgerloom.functions.money import money_sum, round_money
 from ledgerloom.functions.postings import zero, signed_to_dr_cr
+from ledgerloom.operators.fees import FEE_KEYS
 
 RUN = ["period", "country"]
 JOURNAL_COLUMNS = (
-    "period", "country", "journal", "line_role", "order_id", "external_id",
+    "period", "country", "journal", "order_id", "line_role", "external_id",
     "account_id", "dr", "cr", "name", "memo", "department", "product", "brand",
-    "technology", "channel", "region", "line_seq",
+    "technology", "channel", "region", "line_seq", "position",
 )
 # Display headers of the ledger import file, in column order.
 EXPORT_HEADERS = (
@@ -111,7 +112,7 @@ def _as_lines(df: DataFrame, journal: str, part: str) -> DataFrame:
     """Conform a posting frame to the journal schema (missing columns null)."""
     present = set(df.columns)
     cols = []
-    for c in ("order_id", "name", "product", "brand", "technology", "line_role"):
+    for c in ("order_id", "name", "product", "brand", "technology", "line_role", "position"):
         cols.append(F.col(c) if c in present else F.lit(None).cast("string").alias(c))
     seq = _JE2_PART_ORDER.get(part, 0)
     return df.select(*RUN, F.lit(journal).alias("journal"), "account_id",
@@ -162,12 +163,13 @@ def stamp(lines: DataFrame, labels: DataFrame, journal: str) -> DataFrame:
         F.coalesce(F.col("brand"), F.lit(CORPORATE)).alias("brand"),
         F.coalesce(F.col("technology"), F.lit(CORPORATE)).alias("technology"),
         F.lit(CHANNEL).alias("channel"), F.col("region_label").alias("region"),
-        "part_seq")
+        "part_seq", "position")
     return stamped
 
 
 def _finish(stamped: DataFrame) -> DataFrame:
-    """Conform to the journal schema; line_seq is the part's posting order."""
+    """Conform to the journal schema. line_seq is the posting order of the parts,
+    position that of the lines in a part."""
     return stamped.withColumn("line_seq", F.col("part_seq").cast("long")).select(
         *JOURNAL_COLUMNS)
 
@@ -189,11 +191,13 @@ def payment_journal(order_lines: DataFrame, levies: DataFrame, sales_tax: DataFr
 def fee_journal(brand_lines: DataFrame, clawbacks: DataFrame, corporate: DataFrame,
                 labels: DataFrame, extra: DataFrame | None = None) -> DataFrame:
     """JE2: brand, clawback and corporate postings, optional corrections and
-    the balancing bank deposit line."""
-    parts = [_as_lines(brand_lines, JE2, "brand"),
-             _as_lines(clawbacks.drop("source_file", "line_no"), JE2, "clawback"),
-             _as_lines(corporate.withColumn("line_role", F.lit("corporate_fee")), JE2,
-                       "corporate")]
+    the balancing bank deposit line. Brands post in the order of their names,
+    clawbacks as in the statement, other fees as in the fee summary."""
+    statement_position = F.concat_ws(" ", "source_file", F.lpad(F.col("line_no").cast("string"), 19, "0"))
+    parts = [_as_lines(brand_lines.withColumn("position", F.concat_ws(" ", "brand", "line_role")), JE2, "brand"),
+             _as_lines(clawbacks.withColumn("position", statement_position), JE2, "clawback"),
+             _as_lines(corporate.withColumns({"line_role": F.lit("corporate_fee"),
+                                              "position": F.concat_ws(" ", *FEE_KEYS)}), JE2, "corporate")]
     if extra is not None:
         parts.append(_as_lines(extra, JE2, "correction"))
     body = parts[0]
@@ -224,6 +228,17 @@ def bank_amounts(journals: DataFrame) -> DataFrame:
             .agg(money_sum(F.col("dr") - F.col("cr")).alias("bank")))
 
 
+def restatement_entries(imported: DataFrame, restated: DataFrame) -> DataFrame:
+    """The lines that turn imported journals into restated ones: one per run,
+    journal, account, name and product dimensions whose balance changed."""
+    keys = [*RUN, "journal", "account_id", "name", "product", "brand", "technology"]
+    balance = (F.col("dr") - F.col("cr")).alias("balance")
+    moves = restated.select(*keys, balance).unionByName(imported.select(*keys, (-balance).alias("balance")))
+    dr, cr = signed_to_dr_cr(-F.col("change"))
+    return (moves.groupBy(*keys).agg(money_sum(F.col("balance")).alias("change"))
+            .filter("change <> 0").select(*keys, dr.alias("dr"), cr.alias("cr")))
+
+
 def payout_totals(staged_statement: DataFrame) -> DataFrame:
     """Per run: summed payout, the first currency in file order and the
     number of settlements."""

@@ -85,23 +85,23 @@ def order_component_pivot(staged_statement: DataFrame, customers: DataFrame,
                     grand_total.alias("grand_total")))
 
 
-def ledger_order_amounts(staged_payments: DataFrame) -> DataFrame:
-    """Per (period, order_id): summed Payment and Customer Refund amounts."""
+def ledger_order_amounts(staged_payments: DataFrame, keys: tuple[str, ...] = ("period", "order_id")) -> DataFrame:
+    """Per key: summed Payment and Customer Refund amounts."""
     kind = F.col("type")
     return (staged_payments
             .filter(F.col("order_id").isNotNull() & kind.isin(LEDGER_PAYMENT, LEDGER_REFUND))
-            .groupBy("period", "order_id")
+            .groupBy(*keys)
             .agg(money_sum(F.when(kind == LEDGER_PAYMENT, F.col("amount"))).alias("payment"),
                  money_sum(F.when(kind == LEDGER_REFUND, F.col("amount"))).alias("refund")))
 
 
-def ledger_tax_amounts(staged_order_lines: DataFrame) -> DataFrame:
-    """Per (period, order_id): sales-tax lines in total, on credit memos and
+def ledger_tax_amounts(staged_order_lines: DataFrame, keys: tuple[str, ...] = ("period", "order_id")) -> DataFrame:
+    """Per key: sales-tax lines in total, on credit memos and
     on sales orders (tax counterparty lines included)."""
     kind = F.col("type")
     return (staged_order_lines
             .filter((F.col("item") == LEDGER_TAX_ITEM) & F.col("order_id").isNotNull())
-            .groupBy("period", "order_id")
+            .groupBy(*keys)
             .agg(money_sum(F.col("amount")).alias("tax_all"),
                  money_sum(F.when(kind == LEDGER_CREDIT_MEMO, F.col("amount")))
                  .alias("tax_credit_memo"),

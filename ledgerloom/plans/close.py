@@ -67,6 +67,15 @@ class MonthlyClose:
                     config: ReconConfig | None = None) -> "MonthlyClose":
         return cls(InputTables(spark, folder), config)
 
+    def with_settlement_lines(self, lines: DataFrame) -> "MonthlyClose":
+        """The same close over other settlement lines. Both use one staged ledger."""
+        tables = InputTables(self.tables.spark, self.tables.folder).override("settlement_lines", lines)
+        other = MonthlyClose(tables, self.config, self.persist)
+        other.staged_order_lines = self.staged_order_lines
+        other.order_customers = self.order_customers
+        other.staged_payments = self.staged_payments
+        return other
+
     # ---- staging -----------------------------------------------------------
     @cached_property
     def _statement_stage(self) -> tuple[DataFrame, DataFrame]:
@@ -399,7 +408,7 @@ class MonthlyClose:
         return final.join(status, RUN + ["journal"], "left").select(
             *RUN, "journal", "status", "external_id", "account_id", "dr", "cr", "name", "memo",
             "department", "product", "brand", "technology", "channel", "region",
-            "line_role", "order_id", "line_seq")
+            "line_role", "order_id", "line_seq", "position")
 
     # ---- returns -----------------------------------------------------------
     @cached_property
@@ -482,6 +491,11 @@ class MonthlyClose:
     def fee_anomaly_detection(self) -> DataFrame:
         return followup.fee_anomalies(self.fee_summary, self.tables.fee_accounts)
 
+    @cached_property
+    def carry_forward_open_orders(self) -> DataFrame:
+        return followup.carry_forward_open_orders(self.staged_statement, self.staged_payments,
+                                                  self.staged_order_lines, self.config.tolerance)
+
     @cached_property
     def match_refunds_by_customer(self) -> DataFrame:
         refund_lines = self.staged_statement.filter(F.col("transaction_type") == "Refund")

@@ -4,9 +4,13 @@
 an attempt, then writes one output table after the other into the attempt's
 partition, then records the runs as complete, and last writes the import files
 from the completed outputs. If it is stopped, the next call goes on with the
-same attempt and the same runs, and writes only what isn't finished: Spark marks
-a finished write with a ``_SUCCESS`` file and keeps an unfinished one out of
-sight. Nothing is ever deleted or written twice.
+same attempt and the same runs, and writes only what isn't finished. Every try at
+writing a table has a folder of its own, in which Spark puts a ``_SUCCESS`` file at
+the end; folders without one are never read, and their import files never imported.
+Nothing is deleted, and nothing finished is written again::
+
+    <output>/attempt=A/try=T/period=P/country=C/...
+    exports/attempt=A/<import file>/try=T/period=P/country=C/...
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from ledgerloom.operators.journals import EXPORT_HEADERS
 from ledgerloom.plans.close import MonthlyClose
 from ledgerloom.plans.stage_store import StagedStatementStore
 from ledgerloom.session import new_run_dir
-from ledgerloom.sources.partitioned import path_exists, read_partitioned
+from ledgerloom.sources.partitioned import finished_writes, read_finished, read_partitioned
 from ledgerloom.sources.tables import InputTables
 
 RUN = ["period", "country"]
@@ -37,19 +41,25 @@ OUTPUTS = ("staged_statement", "statement_rejects", "staged_order_lines", "stage
 
 
 def _finished(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+    return bool(finished_writes(spark, os.path.join(path, "try=*")))
+
+
+def _new_try(path: str) -> str:
+    return os.path.join(path, f"try={uuid.uuid4().hex}")
 
 
 def _runs(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """The runs and attempts of a record, which may not exist yet."""
-    path = os.path.join(out_dir, table)
-    schema = KEYS.removeprefix(", ")
-    return read_partitioned(spark, path, schema) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return read_finished(spark, os.path.join(out_dir, table), "attempt=*/try=*", KEYS.removeprefix(", "))
+
+
+def _record(runs: DataFrame, out_dir: str, table: str, attempt: str) -> None:
+    runs.select(*RUN).write.parquet(_new_try(os.path.join(out_dir, table, f"attempt={attempt}")))
 
 
 def read_output(spark: SparkSession, out_dir: str, table: str, columns: str) -> DataFrame:
     """Columns (a DDL string) of an output table, with the run, for completed runs."""
-    data = read_partitioned(spark, os.path.join(out_dir, table), columns + KEYS)
+    data = read_finished(spark, os.path.join(out_dir, table), "attempt=*/try=*", columns + KEYS)
     return data.join(_runs(spark, out_dir, COMPLETE), RUN + ["attempt"], "left_semi")
 
 
@@ -75,7 +85,7 @@ def _open_attempt(spark: SparkSession, found: DataFrame, out_dir: str) -> tuple[
         pending = found.join(done, RUN, "left_anti")
         if pending.isEmpty():
             return None, pending
-        pending.write.parquet(os.path.join(out_dir, ATTEMPTS, f"attempt={attempt}"))
+        _record(pending, out_dir, ATTEMPTS, attempt)
     else:
         attempt = stopped["attempt"]
     return attempt, _runs(spark, out_dir, ATTEMPTS).filter(F.col("attempt") == attempt)
@@ -86,7 +96,7 @@ def write_journal_exports(export: DataFrame, path: str) -> None:
     headers; JE1 sorted by account id as text, JE2 in posting order. Large runs
     are split over several files, whose names follow the order."""
     sort_key = F.when(F.col("journal") == JE1, F.col("account_id")).otherwise(
-        F.lpad(F.col("line_seq").cast("string"), 6, "0"))
+        F.concat_ws(" ", F.lpad(F.col("line_seq").cast("string"), 6, "0"), "position"))
     display = [F.col(c).cast("string").alias(h) for c, h in EXPORT_HEADERS]
     order = [*RUN, "journal", "status", "_sort", "memo"]
     (export.withColumn("_sort", sort_key).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -94,29 +104,35 @@ def write_journal_exports(export: DataFrame, path: str) -> None:
      .write.partitionBy(*RUN, "journal", "status").option("header", True).csv(path))
 
 
-def _write_csv(df: DataFrame, path: str, headers: dict[str, str]) -> None:
+def _write_csv(df: DataFrame, path: str, runs: DataFrame, headers: dict[str, str]) -> None:
+    """CSV files per run, sorted by transaction. A run without rows gets a file
+    with the headers only."""
+    empty = runs.select(*RUN).join(df.select(*RUN).distinct(), RUN, "left_anti")
+    # The folder isn't finished before the rows are written too.
+    (empty.select(*RUN, *(F.lit(h).alias(h) for h in headers.values()))
+     .write.partitionBy(*RUN).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").csv(path))
     order = [*RUN, "txn_internal_id"]
     (df.repartitionByRange(*order).sortWithinPartitions(*order)
      .select(*RUN, *(F.col(c).alias(h) for c, h in headers.items()))
-     .write.partitionBy(*RUN).option("header", True).csv(path))
+     .write.mode("append").partitionBy(*RUN).option("header", True).csv(path))
 
 
-def write_manual_rmas(manual: DataFrame, path: str) -> None:
+def write_manual_rmas(manual: DataFrame, path: str, runs: DataFrame) -> None:
     """The returns to raise by hand, per run."""
-    _write_csv(manual, path, {"txn_internal_id": "Sales Order : Internal ID", "order_id": "Marketplace Order ID",
+    _write_csv(manual, path, runs, {"txn_internal_id": "Sales Order : Internal ID", "order_id": "Marketplace Order ID",
                               "item": "Item", "grand_total": "Grand Total", "sale": "Sale", "credit": "Credit",
                               "delta": "Delta"})
 
 
-def write_rma_upload(upload: DataFrame, path: str) -> None:
+def write_rma_upload(upload: DataFrame, path: str, runs: DataFrame) -> None:
     """The returns for bulk upload, per run."""
-    _write_csv(upload, path, {"txn_internal_id": "Sales Order : Internal ID", "fba_refund": "FBA Refund"})
+    _write_csv(upload, path, runs, {"txn_internal_id": "Sales Order : Internal ID", "fba_refund": "FBA Refund"})
 
 
 # The import files, with the columns of the outputs that they are written from.
 EXPORTS = {
-    "export_journals": (write_journal_exports, ", ".join(
-        ["journal string", "status string", "line_seq long",
+    "export_journals": (lambda export, path, runs: write_journal_exports(export, path), ", ".join(
+        ["journal string", "status string", "line_seq long", "position string",
          *(f"{c} {'decimal(18,2)' if c in ('dr', 'cr') else 'string'}" for c, _ in EXPORT_HEADERS)])),
     "manual_rma_entries": (write_manual_rmas, "txn_internal_id long, order_id string, item string, grand_total "
                            "decimal(18,2), sale decimal(18,2), credit decimal(18,2), delta decimal(18,2)"),
@@ -150,13 +166,16 @@ def run_close(spark: SparkSession, tables_dir: str, out_dir: str,
                 output = getattr(close, table)
                 # Ledger tables have a period but no country.
                 keys = [c for c in RUN if c in output.columns]
-                output.hint("rebalance", *keys).write.partitionBy(*keys).parquet(path)
-        runs.select(*RUN).write.parquet(os.path.join(out_dir, COMPLETE, f"attempt={attempt}"))
-    for row in _runs(spark, out_dir, COMPLETE).select("attempt").distinct().collect():
+                output.hint("rebalance", *keys).write.partitionBy(*keys).parquet(_new_try(path))
+        _record(runs, out_dir, COMPLETE, attempt)
+    complete = _runs(spark, out_dir, COMPLETE)
+    for row in complete.select("attempt").distinct().collect():
+        closed = F.col("attempt") == row["attempt"]
         for table, (write, columns) in EXPORTS.items():
             path = os.path.join(out_dir, "exports", f"attempt={row['attempt']}", table)
             if not _finished(spark, path):
-                write(read_output(spark, out_dir, table, columns).filter(F.col("attempt") == row["attempt"]), path)
+                write(read_output(spark, out_dir, table, columns).filter(closed), _new_try(path),
+                      complete.filter(closed))
     return close_status(spark, out_dir)
 
 

@@ -126,7 +126,7 @@ def corporate_fee_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_fee_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).post_fee_journal.drop("journal", "order_id", "line_seq")
+    return _close(spark, tables_dir).post_fee_journal.drop("journal", "order_id", "line_seq", "position")
 
 
 def order_component_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def sales_tax_line(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_payment_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).post_payment_journal.drop("journal", "line_seq")
+    return _close(spark, tables_dir).post_payment_journal.drop("journal", "line_seq", "position")
 
 
 def journal_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +202,7 @@ def correct_sum_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_journals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).export_journals.drop("line_role", "order_id", "line_seq")
+    return _close(spark, tables_dir).export_journals.drop("line_role", "order_id", "line_seq", "position")
 
 
 def rma_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,6 +273,10 @@ def fee_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _close(spark, tables_dir).fee_anomaly_detection
 
 
+def carry_forward_open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _close(spark, tables_dir).carry_forward_open_orders
+
+
 def match_refunds_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _close(spark, tables_dir).match_refunds_by_customer
 

@@ -8,7 +8,10 @@ partition parsing happen when the DataFrame is created).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _INFERENCE = "spark.sql.sources.partitionColumnTypeInference.enabled"
@@ -21,6 +24,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a pattern and that Spark has written to the end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return [status.getPath().getParent().toString() for status in found or []]
+
+
+def read_finished(spark: SparkSession, path: str, pattern: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` from those parts of a table that are written to the
+    end: the folders below ``path`` that match ``pattern``. Partition columns are
+    strings."""
+    parts = finished_writes(spark, os.path.join(path, pattern))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    columns = [F.col(c) for c in spark.createDataFrame([], schema).columns]
+    previous = spark.conf.get(_INFERENCE, "true")
+    spark.conf.set(_INFERENCE, "false")
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(*parts).select(*columns)
+    finally:
+        spark.conf.set(_INFERENCE, previous)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The columns of ``schema`` from a partitioned Parquet table, partition columns
     as strings. A table that was written without rows has no files and reads as

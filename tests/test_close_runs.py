@@ -1,6 +1,8 @@
 """The whole close: stops and restarts, empty outputs and import files."""
 
 import glob
+import os
+import re
 
 import pytest
 
@@ -43,10 +45,13 @@ def tables(spark, tmp_path_factory):
 
 
 def outputs(folder):
-    """The lines of all import files, by kind and run."""
+    """The lines of all finished import files, by kind and run."""
     found = {}
     for path in glob.glob(f"{folder}/exports/attempt=*/**/*.csv", recursive=True):
-        kind = path.split("attempt=")[1].split("/", 1)[1].rsplit("/", 1)[0]
+        written, kind, run = re.fullmatch(r"(.*/attempt=\w+/(\w+)/try=[\w-]+)/(.*)/[^/]+", path).groups()
+        if not os.path.exists(f"{written}/_SUCCESS"):
+            continue
+        kind = f"{kind}/{run}"
         with open(path, encoding="utf-8") as file:
             found.setdefault(kind, []).extend(file.read().splitlines())
     return found
@@ -60,6 +65,12 @@ def test_a_stopped_close_goes_on(spark, tables, tmp_path, monkeypatch):
     for stop_before in ("reconcile_orders", "sum_check", "exports"):
         def check(session, path, word=stop_before):
             if f"/{word}/" in path:
+                # What a write leaves that was cut off; the file's content is made up for the test.
+                left = f"{path}/try=cut-off/period=04.2026/country=US"
+                os.makedirs(left)
+                for ending in ("csv", "parquet"):
+                    with open(f"{left}/part-0.{ending}", "w", encoding="utf-8") as file:
+                        file.write("cut o")
                 raise KeyboardInterrupt
             return finished(session, path)
 
@@ -71,6 +82,8 @@ def test_a_stopped_close_goes_on(spark, tables, tmp_path, monkeypatch):
         assert close_runs.run_close(spark, tables, stopped).collect() == expected
         assert outputs(stopped).keys() == outputs(whole).keys()
         assert all(len(v) == len(outputs(whole)[k]) for k, v in outputs(stopped).items())
+    # No order misses a refund, so the files of returns hold headers only.
+    assert outputs(whole)["rma_upload/period=04.2026/country=US"] == ["Sales Order : Internal ID,FBA Refund"]
 
 
 def test_reports_without_rows(spark, tables, tmp_path):

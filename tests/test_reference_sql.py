@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 
 from ledgerloom.operators.reference_sql import available, reference_sql
-from ledgerloom.plans import jobs
+from ledgerloom.plans import jobs, journal_files
 from ledgerloom.sources.tables import TABLE_COLUMNS
 
 # Jobs that join the catalog or the customer codes; the odd tables repeat keys
@@ -26,7 +26,7 @@ NEEDS_UNIQUE_KEYS = {
     "order_component_pivot", "reconcile_orders", "red_delta_reasons", "report_reasons",
     "rematch_red_orders", "delta_totals", "payment_lines", "levy_lines", "sales_tax_line",
     "post_payment_journal", "journal_totals", "balance_check", "bank_amounts", "sum_check",
-    "correct_sum_check", "rma_candidates", "manual_rma_entries", "rma_upload",
+    "correct_sum_check", "publish_corrected_journals", "rma_candidates", "manual_rma_entries", "rma_upload",
     "pending_receipts", "stage_row_counts", "band_trend_by_country", "customer_red_exposure",
     "stream_order_recon",
 }
@@ -58,13 +58,14 @@ def _duck(folder):
     return con
 
 
-NAMES = [n for n in available() if hasattr(jobs, n)]
+JOBS = vars(journal_files) | vars(jobs)
+NAMES = [n for n in available() if n in JOBS]
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_smallest_scale(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.001")
-    got = getattr(jobs, name)(spark, folder)
+    got = JOBS[name](spark, folder)
     cols = got.columns
     want = _duck(folder).execute(reference_sql(name)).df()
     assert _rows(got.toPandas(), cols) == _rows(want, cols)
@@ -75,9 +76,9 @@ def test_odd_tables(spark, data_dir, name):
     folder = os.path.join(data_dir, "odd")
     if name in NEEDS_UNIQUE_KEYS:
         with pytest.raises(Exception, match="duplicate"):
-            getattr(jobs, name)(spark, folder).collect()
+            JOBS[name](spark, folder).collect()
         return
-    got = getattr(jobs, name)(spark, folder)
+    got = JOBS[name](spark, folder)
     cols = got.columns
     want = _duck(folder).execute(reference_sql(name)).df()
     assert _rows(got.toPandas(), cols) == _rows(want, cols)
