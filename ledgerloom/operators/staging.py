@@ -78,6 +78,11 @@ def stage_settlement_lines(settlement_lines: DataFrame) -> tuple[DataFrame, Data
 
 def stage_settlement_lines_unique(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Staging of lines already free of headers and copies (batch or stream)."""
+    return split_rejects(parse_settlement_lines(lines))
+
+
+def parse_settlement_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their run, parsed amounts and, for rejects, a reason."""
     parsed = with_run(lines).withColumns({
         "period_label": period_label(F.col("period"), F.col("country")),
         "raw_total_amount": F.col("total_amount"),
@@ -87,11 +92,15 @@ def stage_settlement_lines_unique(lines: DataFrame) -> tuple[DataFrame, DataFram
     })
     bad_amount = F.col("raw_amount").isNotNull() & F.col("amount").isNull()
     bad_total = F.col("raw_total_amount").isNotNull() & F.col("total_amount").isNull()
-    parsed = parsed.withColumn(
+    return parsed.withColumn(
         "reason",
         F.when(bad_amount & bad_total, F.lit("unparseable amount and total_amount"))
         .when(bad_amount, F.lit("unparseable amount"))
         .when(bad_total, F.lit("unparseable total_amount")))
+
+
+def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The staged lines and the rejects of parsed settlement lines."""
     staged = parsed.filter(F.col("reason").isNull()).select(*STAGED_STATEMENT_COLUMNS)
     rejects = parsed.filter(F.col("reason").isNotNull()).select(*STATEMENT_REJECT_COLUMNS)
     return staged, rejects

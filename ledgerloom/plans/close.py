@@ -1,10 +1,8 @@
-"""The monthly close as one lazily built plan over every run.
+"""The monthly close over every run.
 
 ``MonthlyClose`` wires the operators together. Each property is a DataFrame
-built on first use and memoized, so every job that needs, say, the
-reconciliation reuses the same plan object; Spark's exchange reuse then
-shares the common shuffles inside one query. Nothing here triggers an
-action except the small row-count checks of configuration tables.
+built on first use and kept. Results that several outputs need, such as the
+reconciliation, are written as Parquet when they are first used.
 """
 
 from __future__ import annotations

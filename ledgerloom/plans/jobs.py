@@ -1,9 +1,8 @@
 """One entry point per published output.
 
 Each job takes a SparkSession and the folder holding the input tables and
-returns the output as a lazy DataFrame; nothing is collected. Jobs that
-share inputs build the same plan, so running several in one session reuses
-Spark's cached metadata and, within a query, its shuffles.
+returns the output as a DataFrame; nothing is collected. Building a job may
+already write the intermediate tables that it needs more than once.
 """
 
 from __future__ import annotations
@@ -13,8 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.config import ReconConfig
+from ledgerloom.operators.customers import missing_name_customer_id
 from ledgerloom.plans.close import MonthlyClose
+from ledgerloom.session import new_run_dir
 from ledgerloom.sources import report_files
+from ledgerloom.streaming import settlements
 
 
 def _close(spark: SparkSession, tables_dir: str, **switches) -> MonthlyClose:
@@ -281,36 +283,23 @@ def match_refunds_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame
     return _close(spark, tables_dir).match_refunds_by_customer
 
 
-def _stream_dir(spark: SparkSession, name: str) -> str:
-    from ledgerloom.session import new_run_dir
-    return new_run_dir(spark, name)
-
-
 def _settlement_source(tables_dir: str) -> str:
     return os.path.join(tables_dir, "settlement_lines.parquet")
 
 
 def stream_stage_settlement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage the settlement lines through the streaming job; returns the sink."""
-    from ledgerloom.streaming.settlements import stage_stream
-    staged, _ = stage_stream(spark, _settlement_source(tables_dir),
-                             _stream_dir(spark, "stream-stage"))
-    from ledgerloom.plans.stage_store import statement_schemas
-    from ledgerloom.sources.partitioned import read_partitioned
-    return read_partitioned(spark, staged, statement_schemas(spark)[0])
+    """Stage the settlement lines through the streaming job; returns the staged lines."""
+    return settlements.stage_stream(spark, _settlement_source(tables_dir), new_run_dir(spark, "stream-stage"))[0]
 
 
 def stream_settlement_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerloom.streaming.settlements import settlement_payouts_stream
-    return settlement_payouts_stream(spark, _settlement_source(tables_dir),
-                                     _stream_dir(spark, "stream-payouts"))
+    return settlements.settlement_payouts_stream(spark, _settlement_source(tables_dir),
+                                                 new_run_dir(spark, "stream-payouts"))
 
 
 def stream_order_recon(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerloom.operators.customers import missing_name_customer_id
-    from ledgerloom.streaming.settlements import order_recon_stream
     close = _close(spark, tables_dir)
-    return order_recon_stream(
-        spark, _settlement_source(tables_dir), _stream_dir(spark, "stream-recon"),
+    return settlements.order_recon_stream(
+        spark, _settlement_source(tables_dir), new_run_dir(spark, "stream-recon"),
         close.order_customers, missing_name_customer_id(close.tables.customer_codes),
         close.stage(close.ledger_order_amounts), close.stage(close.ledger_tax_amounts), close.config)

@@ -24,6 +24,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file, in whatever store holds it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isFile()
+
+
 def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a pattern and that Spark has written to the end."""
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))

@@ -8,8 +8,9 @@ where the last committed batch ended.
 
 Sinks:
 
-* staged lines and rejects go to the built-in Parquet file sink, which is
-  exactly-once: readers see only batches committed in the sink's log;
+* staged lines and rejects go to one table of the built-in Parquet file sink,
+  which is exactly-once: readers see only batches committed in the sink's log.
+  Rejects have partitions of their own;
 * running aggregates (per settlement, per order) are emitted in update mode
   and appended as versions tagged with the batch id; ``latest_versions``
   reads the current row per key. A replayed batch writes the same rows
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.config import FACILITATOR_TAX_COMPONENT, ORDER_COMPONENTS, ReconConfig
 from ledgerloom.functions.money import money_sum
 from ledgerloom.operators import reconcile, staging
-from ledgerloom.sources.partitioned import read_partitioned
+from ledgerloom.sources.partitioned import is_file, read_partitioned
 from ledgerloom.sources.tables import SETTLEMENT_COLUMNS
 
 KEY = ["source_file", "line_no"]
@@ -39,7 +40,7 @@ def read_settlement_stream(spark: SparkSession, path: str, files_per_batch: int
     or the single Parquet file ``path``."""
     schema = spark.read.parquet(path).select(*SETTLEMENT_COLUMNS).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path).select(*SETTLEMENT_COLUMNS)
@@ -47,9 +48,7 @@ def read_settlement_stream(spark: SparkSession, path: str, files_per_batch: int
 
 def _parsed_unique_lines(stream: DataFrame) -> DataFrame:
     """Header lines dropped, amounts parsed, each line once across batches."""
-    lines = staging.drop_repeated_headers(stream).dropDuplicates(KEY)
-    staged, rejects = staging.stage_settlement_lines_unique(lines)
-    return staged, rejects
+    return staging.parse_settlement_lines(staging.drop_repeated_headers(stream).dropDuplicates(KEY))
 
 
 def _run(query_builder, checkpoint: str) -> StreamingQuery:
@@ -59,18 +58,18 @@ def _run(query_builder, checkpoint: str) -> StreamingQuery:
 
 
 def stage_stream(spark: SparkSession, source: str, out_dir: str,
-                 files_per_batch: int = 1) -> tuple[str, str]:
-    """Stage every available settlement file into ``out_dir/staged`` and
-    ``out_dir/rejects``; returns both paths. Rerunning with the same
-    ``out_dir`` continues from the checkpoints."""
-    staged_path = os.path.join(out_dir, "staged")
-    rejects_path = os.path.join(out_dir, "rejects")
-    for name, pick, path in (("staged", 0, staged_path), ("rejects", 1, rejects_path)):
-        frame = _parsed_unique_lines(read_settlement_stream(spark, source, files_per_batch))[pick]
-        writer = (frame.writeStream.format("parquet").outputMode("append")
-                  .partitionBy("period", "country").option("path", path))
-        _run(writer, os.path.join(out_dir, "_checkpoints", name))
-    return staged_path, rejects_path
+                 files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Stage every available settlement file into ``out_dir/lines``; returns all
+    staged lines and rejects so far. Rerunning with the same ``out_dir`` continues
+    from the checkpoint."""
+    parsed = _parsed_unique_lines(read_settlement_stream(spark, source, files_per_batch))
+    path = os.path.join(out_dir, "lines")
+    writer = (parsed.withColumn("rejected", F.col("reason").isNotNull()).writeStream.format("parquet")
+              .outputMode("append").partitionBy("rejected", "period", "country").option("path", path))
+    _run(writer, os.path.join(out_dir, "_checkpoints", "lines"))
+    lines = read_partitioned(spark, path, StructType(parsed.schema.fields).add("rejected", "string"))
+    return (staging.split_rejects(lines.filter("rejected = 'false'"))[0],
+            staging.split_rejects(lines.filter("rejected = 'true'"))[1])
 
 
 def _append_versions(path: str):
@@ -91,7 +90,7 @@ def latest_versions(spark: SparkSession, path: str, key: list[str], schema: Stru
 def settlement_payouts_stream(spark: SparkSession, source: str, out_dir: str,
                               files_per_batch: int = 1) -> DataFrame:
     """Running payout, line sum, gap and line count per settlement."""
-    staged, _ = _parsed_unique_lines(read_settlement_stream(spark, source, files_per_batch))
+    staged, _ = staging.split_rejects(_parsed_unique_lines(read_settlement_stream(spark, source, files_per_batch)))
     totals = staged.groupBy("settlement_id").agg(
         F.first("period", ignorenulls=True).alias("period"),
         F.first("country", ignorenulls=True).alias("country"),
@@ -119,7 +118,7 @@ def order_recon_stream(spark: SparkSession, source: str, out_dir: str,
     sums and appended as a new version.
     """
     config = config or ReconConfig()
-    staged, _ = _parsed_unique_lines(read_settlement_stream(spark, source, files_per_batch))
+    staged, _ = staging.split_rejects(_parsed_unique_lines(read_settlement_stream(spark, source, files_per_batch)))
     components = reconcile.component_lines(staged)
     known = customers.withColumn("_known", F.lit(True))
     enriched = components.join(known, ["period", "order_id"], "left").withColumn(
