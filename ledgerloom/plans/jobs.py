@@ -16,6 +16,7 @@ from ledgerloom.operators.customers import missing_name_customer_id
 from ledgerloom.plans.close import MonthlyClose
 from ledgerloom.session import new_run_dir
 from ledgerloom.sources import report_files
+from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming import settlements
 
 
@@ -23,6 +24,11 @@ def _close(spark: SparkSession, tables_dir: str, **switches) -> MonthlyClose:
     return MonthlyClose.from_folder(spark, tables_dir, ReconConfig(**switches))
 
 
+def _single_pass(spark: SparkSession, tables_dir: str) -> MonthlyClose:
+    """A close for jobs that use every staged table once: it stores none of them."""
+    return MonthlyClose(InputTables(spark, tables_dir), persist=False)
+
+
 def scan_settlement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_files.scan_settlement_files(spark.read.parquet(os.path.join(tables_dir, "settlement_files.parquet")))
 
@@ -44,7 +50,7 @@ def stage_ledger_payment_lines(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).run_directory
+    return _single_pass(spark, tables_dir).run_directory
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,15 +62,15 @@ def validate_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strip_sku_affixes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).strip_sku_affixes
+    return _single_pass(spark, tables_dir).strip_sku_affixes
 
 
 def resolve_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).resolve_skus
+    return _single_pass(spark, tables_dir).resolve_skus
 
 
 def order_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).order_customer_names
+    return _single_pass(spark, tables_dir).order_customer_names
 
 
 def attach_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +90,7 @@ def missing_id_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tax_name_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).tax_name_audit
+    return _single_pass(spark, tables_dir).tax_name_audit
 
 
 def unmatched_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,19 +98,19 @@ def unmatched_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmapped_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).unmapped_fees
+    return _single_pass(spark, tables_dir).unmapped_fees
 
 
 def fee_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).fee_summary
+    return _single_pass(spark, tables_dir).fee_summary
 
 
 def amount_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).amount_type_totals
+    return _single_pass(spark, tables_dir).amount_type_totals
 
 
 def statement_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).statement_targets
+    return _single_pass(spark, tables_dir).statement_targets
 
 
 def brand_fee_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,11 +142,11 @@ def order_component_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).ledger_order_amounts
+    return _single_pass(spark, tables_dir).ledger_order_amounts
 
 
 def ledger_tax_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).ledger_tax_amounts
+    return _single_pass(spark, tables_dir).ledger_tax_amounts
 
 
 def reconcile_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +198,7 @@ def bank_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payout_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).payout_totals
+    return _single_pass(spark, tables_dir).payout_totals
 
 
 def sum_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,11 +242,11 @@ def customer_red_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_ledger_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).duplicate_ledger_payments
+    return _single_pass(spark, tables_dir).duplicate_ledger_payments
 
 
 def ledger_only_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).ledger_only_orders
+    return _single_pass(spark, tables_dir).ledger_only_orders
 
 
 def settlement_payout_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,7 +254,7 @@ def settlement_payout_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).late_postings
+    return _single_pass(spark, tables_dir).late_postings
 
 
 def cross_period_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,7 +266,7 @@ def sku_fee_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_orders_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).approx_distinct_orders_per_run
+    return _single_pass(spark, tables_dir).approx_distinct_orders_per_run
 
 
 def approx_delta_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +274,7 @@ def approx_delta_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_heavy_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _close(spark, tables_dir).approx_heavy_skus
+    return _single_pass(spark, tables_dir).approx_heavy_skus
 
 
 def fee_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
