@@ -94,6 +94,19 @@ def test_embedding_links(spark):
     assert embedding_links.link_embeddings(table.limit(0)).collect() == []
 
 
+def test_crowded_cells_count_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "BLOCK", 8)  # many blocks in each cell
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(3, 16))
+    vectors = np.array([base[i % 3] + rng.normal(size=16) * 0.06 for i in range(240)])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    rows = [(int(i), vectors[i].tolist(), 0) for i in rng.permutation(240)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(7)
+    found = {r.vec_id: r.n_links for r in embedding_links.link_embeddings(table).collect()}
+    assert found == {i: int(near[i].sum()) - 1 for i in range(240)}
+
+
 def test_fingerprints(spark):
     rng = random.Random(2)
     text = " ".join(f"{rng.randrange(10**6)}" for _ in range(600))
