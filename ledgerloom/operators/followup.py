@@ -7,7 +7,7 @@ the statement and the ledger like the rest of the close.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.config import FACILITATOR_TAX_COMPONENT, LEDGER_REFUND, MONEY
@@ -20,6 +20,10 @@ from ledgerloom.operators.reconcile import component_lines, ledger_order_amounts
 RUN = ["period", "country"]
 CENT = 0.01
 
+# Refunds of one customer and amount are sorted in parts: by the first
+# characters of the order id, and by this many lines of a ledger file.
+ORDER_ID_PART, LINES_PART = 5, 10_000
+
 
 def fee_anomalies(summary: DataFrame, fee_accounts: DataFrame, z_limit: float = 3.0,
                   min_history: int = 3) -> DataFrame:
@@ -85,33 +89,73 @@ def statement_refunds(lines_with_customers: DataFrame) -> DataFrame:
             .agg(money_sum(F.col("amount")).alias("amount")))
 
 
+def refunds_not_booked(settled: DataFrame, staged_payments: DataFrame) -> DataFrame:
+    """Statement refunds that no ledger refund with their order id accounts for.
+
+    Each ledger refund accounts for one statement refund of its order: one of
+    the same amount if there is any, otherwise the earliest that is left.
+    """
+    booked = staged_payments.filter(
+        (F.col("type") == LEDGER_REFUND) & F.col("order_id").isNotNull() & F.col("amount").isNotNull())
+    same = booked.groupBy("order_id", "amount").agg(F.count(F.lit(1)).alias("same"))
+    total = booked.groupBy("order_id").agg(F.count(F.lit(1)).alias("total"))
+    in_time = [period_ordinal(F.col("period")), F.col("country"), F.col("customer_internal_id")]
+    place = F.row_number()
+    exact = (settled.join(same, ["order_id", "amount"], "left").join(total, "order_id", "left")
+             .withColumn("place", place.over(Window.partitionBy("order_id", "amount").orderBy(*in_time)))
+             .withColumn("exact", F.col("place") <= F.coalesce("same", F.lit(0))))
+    left = F.coalesce("total", F.lit(0)) - F.count_if("exact").over(Window.partitionBy("order_id"))
+    return (exact.withColumn("left", left)
+            .withColumn("place", place.over(Window.partitionBy("order_id", "exact").orderBy(*in_time)))
+            .filter(~F.col("exact") & (F.col("place") > F.col("left"))).select(*settled.columns))
+
+
+def _numbered(rows: DataFrame, key: list[str], part: Column, order: list[str], name: str) -> DataFrame:
+    """``rows`` numbered from 1 within each key, by ``part`` and then ``order``.
+
+    Only the rows of one part are sorted together; the parts before it count
+    as a whole. So a key with very many rows is spread over many tasks.
+    """
+    rows = rows.withColumn("part", part)
+    before = Window.partitionBy(*key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*key, "part").agg(F.count(F.lit(1)).alias("size")).select(
+        *key, "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy(*key, "part").orderBy(*order))
+    return (rows.withColumn("place", place).join(parts, [*key, "part"])
+            .withColumn(name, F.col("before") + F.col("place")).drop("part", "place", "before"))
+
+
 def match_refunds_by_customer(ledger_refunds: DataFrame, settled: DataFrame) -> DataFrame:
     """Pair ledger refunds lacking an order id with statement refunds of the
     same customer and amount, settled in the same or an earlier period.
 
     In time order, each ledger refund takes the first statement refund that is
     left, if one was settled by then; so as many pairs as possible are found.
-    The ledger refund number ``n`` of a customer and amount gets a pair unless
-    too few were settled, and the shortfall so far (``late``) moves all later
-    ones down. That gives both sides a rank to join on.
+    The counts of each period tell how many ledger refunds found none so far
+    (``late``), which moves all later ones down. That gives both sides a rank
+    to join on.
     """
     key = ["customer_internal_id", "amount"]
-    statement = settled.withColumnRenamed("period", "statement_period").withColumn(
-        "pair_rank", F.row_number().over(Window.partitionBy(*key).orderBy(
-            period_ordinal(F.col("statement_period")), "country", "order_id")).cast("long"))
-    booked = ledger_refunds.withColumn("ordinal", period_ordinal(F.col("period")))
-    events = booked.select(*key, "ordinal", F.lit(1).alias("booked"), "period", "source_file", "line_no").unionByName(
-        settled.select(*key, period_ordinal(F.col("period")).alias("ordinal"), F.lit(0).alias("booked")),
-        allowMissingColumns=True)
-    in_time = Window.partitionBy(*key).orderBy("ordinal", "booked", "source_file", "line_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    counted = events.withColumns({"n": F.sum("booked").over(in_time),
-                                  "available": F.sum(1 - F.col("booked")).over(in_time)}).filter("booked = 1")
-    late = F.greatest(F.lit(0), F.max(F.col("n") - F.col("available")).over(in_time))
-    ranked = counted.withColumn("late", late).withColumn(
-        "late_before", F.coalesce(F.lag("late").over(Window.partitionBy(*key).orderBy("n")), F.lit(0)))
-    paired = ranked.filter("late = late_before").withColumn("pair_rank", F.col("n") - F.col("late"))
-    return paired.join(statement, key + ["pair_rank"]).select(
+    ordinal = period_ordinal(F.col("period"))
+    statement = _numbered(
+        settled.withColumn("ordinal", ordinal), key,
+        F.struct("ordinal", "country", F.substring("order_id", 1, ORDER_ID_PART)), ["order_id"], "pair_rank",
+    ).withColumnRenamed("period", "statement_period").drop("ordinal")
+    booked = _numbered(
+        ledger_refunds.withColumn("ordinal", ordinal), key,
+        F.struct("ordinal", "source_file", F.floor(F.col("line_no") / LINES_PART)), ["line_no"], "n")
+    periods = (booked.select(*key, "ordinal", F.lit(1).alias("booked"))
+               .unionByName(settled.select(*key, ordinal.alias("ordinal"), F.lit(0).alias("booked")))
+               .groupBy(*key, "ordinal").agg(F.sum("booked").alias("booked"), F.sum(1 - F.col("booked")).alias("settled")))
+    by_period = Window.partitionBy(*key).orderBy("ordinal")
+    so_far = by_period.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    short = (periods.withColumns({"n_booked": F.sum("booked").over(so_far), "available": F.sum("settled").over(so_far)})
+             .withColumn("late", F.greatest(F.lit(0), F.max(F.col("n_booked") - F.col("available")).over(so_far)))
+             .select(*key, "ordinal", (F.col("n_booked") - F.col("late")).alias("pairs"),
+                     F.coalesce(F.lag("late").over(by_period), F.lit(0)).alias("late_before")))
+    paired = (booked.join(short, [*key, "ordinal"]).withColumn("pair_rank", F.col("n") - F.col("late_before"))
+              .filter("pair_rank <= pairs"))
+    return paired.join(statement, [*key, "pair_rank"]).select(
         F.col("period").alias("ledger_period"), "source_file", "line_no", "customer_internal_id",
         "amount", "statement_period", "country", "order_id")
 

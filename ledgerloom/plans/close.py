@@ -497,6 +497,7 @@ class MonthlyClose:
     @cached_property
     def match_refunds_by_customer(self) -> DataFrame:
         refund_lines = self.staged_statement.filter(F.col("transaction_type") == "Refund")
-        settled = followup.statement_refunds(self.with_customers(refund_lines))
+        settled = followup.refunds_not_booked(
+            followup.statement_refunds(self.with_customers(refund_lines)), self.staged_payments)
         ledger = followup.refunds_without_order(self.staged_payments, self.tables.customer_codes)
         return followup.match_refunds_by_customer(ledger, settled)

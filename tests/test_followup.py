@@ -1,5 +1,6 @@
 """Follow-up jobs against brute-force versions on small made-up tables."""
 
+import random
 import statistics
 from decimal import Decimal
 
@@ -76,3 +77,44 @@ def test_refunds_skip_periods_that_do_not_fit(spark):
         "period string, country string, order_id string, customer_internal_id string, amount decimal(18,2)")
     found = followup.match_refunds_by_customer(ledger, settled).collect()
     assert [(r.ledger_period, r.order_id) for r in found] == [("05.2026", "O1")]
+
+
+SETTLED = "period string, country string, order_id string, customer_internal_id string, amount decimal(18,2)"
+
+
+def test_refunds_booked_with_their_order_are_left_out(spark):
+    # Made-up refunds: O1 and the larger refund of O3 are in the ledger already.
+    payments = spark.createDataFrame(
+        [("03.2026", "f", 1, "C1 A", "O1", "Customer Refund", Decimal("-20.00")),
+         ("03.2026", "f", 2, "C1 A", "O3", "Customer Refund", Decimal("-9.00")),
+         ("03.2026", "f", 3, "C1 A", "O2", "Payment", Decimal("20.00")),
+         ("05.2026", "f", 4, "C1 A", None, "Customer Refund", Decimal("-20.00"))],
+        "period string, source_file string, line_no long, name string, order_id string, type string, "
+        "amount decimal(18,2)")
+    codes = spark.createDataFrame([("C1", "9001")], "customer_code string, customer_internal_id string")
+    settled = spark.createDataFrame(
+        [("03.2026", "US", "O1", "9001", Decimal("-20.00")), ("04.2026", "US", "O2", "9001", Decimal("-20.00")),
+         ("02.2026", "US", "O3", "9001", Decimal("-4.00")), ("03.2026", "US", "O3", "9001", Decimal("-9.00"))], SETTLED)
+    left = followup.refunds_not_booked(settled, payments)
+    assert sorted((r.order_id, r.period) for r in left.collect()) == [("O2", "04.2026"), ("O3", "02.2026")]
+    found = followup.match_refunds_by_customer(followup.refunds_without_order(payments, codes), left).collect()
+    assert [(r.line_no, r.order_id) for r in found] == [(4, "O2")]
+
+
+def test_many_refunds_of_one_customer_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(followup, "LINES_PART", 7)
+    rng = random.Random(6)
+    booked = [(f"{rng.randint(1, 9):02}.2026", rng.choice("fg"), i, "C1 A", "9001", Decimal(rng.choice([-5, -6])))
+              for i in range(90)]
+    refunds = [(f"{rng.randint(1, 9):02}.2026", rng.choice(["US", "CA"]), f"{rng.randrange(999):03}-{i:07}", "9001",
+                Decimal(rng.choice([-5, -6]))) for i in range(80)]
+    ledger = spark.createDataFrame(booked, "period string, source_file string, line_no long, name string, "
+                                           "customer_internal_id string, amount decimal(18,2)")
+    found = followup.match_refunds_by_customer(ledger, spark.createDataFrame(refunds, SETTLED)).collect()
+    left, expected = sorted(refunds), set()
+    for period, _, line, _, _, amount in sorted(booked):
+        first = next((r for r in left if r[4] == amount and r[0] <= period), None)
+        if first:
+            left.remove(first)
+            expected.add((line, first[2]))
+    assert len(found) == len(expected) and {(r.line_no, r.order_id) for r in found} == expected
