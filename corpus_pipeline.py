@@ -12,10 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.llm import jaccard_join, jobs, language_id, packing, quality
 from ledgerloom.llm.storage import stored
 
-# The least cosine with any language's profile. A single short word of a known
-# language has more, and text in none of them less.
-LEAST_COSINE = 0.08
-
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose perplexity isn't that of trusted text."""
@@ -24,7 +20,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that resemble none of the languages in the corpus."""
-    return language_id.keep_recognized(docs, language_id.learn_profiles(docs), LEAST_COSINE)
+    return language_id.keep_recognized(docs, *language_id.learn_recognition(docs))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

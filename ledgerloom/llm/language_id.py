@@ -23,6 +23,10 @@ from ledgerloom.llm.workers import WorkerValue, map_batches
 UNKNOWN = "und"
 LETTERS, GRAM, DIMENSIONS, SEED = 64, 3, 512, 20_240_229
 
+# A text is foreign if its cosine is well below that of nearly all texts of its
+# size: below this quantile, which takes enough texts, times some slack.
+LOWEST, ENOUGH, SLACK = 0.001, 100, 0.9
+
 
 def letter_table() -> np.ndarray:
     """Symbol of every code point: 0 for anything but a letter, 1 to 26 for a
@@ -73,16 +77,18 @@ class Profiles:
                 [r[p] for r, p in zip(self.rotated, places, strict=True)], axis=0, dtype=np.int8)
         return self.grams[self.known[codes]]
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language of a text, and the cosine with its prototype."""
+    def predict(self, text: str | None) -> tuple[str, float, int]:
+        """The language of a text, the cosine with its prototype, and the size
+        of the text: the binary logarithm of its number of n-grams."""
         codes = self.codes(text or "")
         if not len(codes) or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0
+        size = len(codes).bit_length() - 1
         codes, counts = np.unique(codes, return_counts=True)
         vector = counts.astype(np.float32) @ self.vectors(codes).astype(np.float32)
         cosines = vector @ self.prototypes / max(np.linalg.norm(vector), 1e-9)
         best = int(np.argmax(cosines))
-        return self.languages[best], float(np.clip(cosines[best], 0, 1))
+        return self.languages[best], float(np.clip(cosines[best], 0, 1)), size
 
 
 def _bundles(shared: WorkerValue, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +129,8 @@ def _predict(shared: WorkerValue, batches: Iterator[pa.RecordBatch]) -> Iterator
         found = [shared.get().predict(t) for t in batch.column("text").to_pylist()]
         kept = [i for i, name in enumerate(batch.schema.names) if name != "text"]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(i) for i in kept), pa.array([x for x, _ in found], pa.string()),
-             pa.array([x for _, x in found], pa.float64())],
+            [*(batch.column(i) for i in kept), pa.array([x for x, _, _ in found], pa.string()),
+             pa.array([x for _, x, _ in found], pa.float64())],
             [*(batch.schema.names[i] for i in kept), "lang_pred", "score"])
 
 
@@ -140,25 +146,67 @@ def predict_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], held_o
         "doc_id long, held_out boolean, lang_pred string, score double")
 
 
-def _recognized(shared: WorkerValue, least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sizes(shared: WorkerValue, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (part for batch in batches for part in slices(batch, "text")):
+        found = [(lang, *shared.get().predict(text)) for text, lang in
+                 zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist(), strict=True)]
+        own = [(lang, score, size) for lang, name, score, size in found if lang == name]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([x[0] for x in own], pa.string()), pa.array([x[1] for x in own], pa.float64()),
+             pa.array([x[2] for x in own], pa.int32())], ["lang", "score", "size"])
+
+
+def learn_recognition(docs: DataFrame) -> tuple[dict[str, np.ndarray], dict[tuple[str, int], float]]:
+    """Prototypes from all documents, and the least cosine that a text of each
+    language and size must have.
+
+    The least cosines are low quantiles over held-out documents, judged by
+    prototypes of the others. Short texts have lower cosines than long ones, so
+    each size has its own. Where few documents tell, that of the next smaller
+    size counts.
+    """
+    held_out = held_out_of_learning()
+    known = docs.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
+    learned, rest = learn_profiles(known.filter(~held_out)), learn_profiles(known.filter(held_out))
+    profiles = WorkerValue(docs.sparkSession, learned, Profiles)
+    rows = (map_batches(known.filter(held_out).select("text", "lang"), partial(_sizes, profiles),
+                        "lang string, score double, size int")
+            .groupBy("lang", "size").agg(F.count("*").alias("n"),
+                                         F.percentile_approx("score", LOWEST, 100_000).alias("least")).collect())
+    found = {(r["lang"], r["size"]): r["least"] * SLACK for r in rows if r["n"] >= ENOUGH}
+    prototypes = {x: learned.get(x, 0) + rest.get(x, 0) for x in {*learned, *rest}}
+    limits: dict[tuple[str, int], float] = {}
+    for lang in prototypes:
+        least = 0.0
+        for size in range(64):
+            least = limits[lang, size] = found.get((lang, size), least)
+    return prototypes, limits
+
+
+def _recognized(shared: WorkerValue, limits: dict[tuple[str, int], float],
+                batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             found = [shared.get().predict(t) for t in part.column("text").to_pylist()]
-            yield part.filter(pa.array([x != UNKNOWN and score >= least for x, score in found], pa.bool_()))
+            yield part.filter(pa.array([x != UNKNOWN and score >= limits[x, size] for x, score, size in found],
+                                       pa.bool_()))
 
 
-def keep_recognized(docs: DataFrame, prototypes: dict[str, np.ndarray], least: float) -> DataFrame:
+def keep_recognized(docs: DataFrame, prototypes: dict[str, np.ndarray],
+                    limits: dict[tuple[str, int], float]) -> DataFrame:
     """The documents, columns unchanged, whose text resembles some language's
-    prototype with a cosine of at least ``least``."""
+    prototype as much as texts of that language and size do."""
     profiles = WorkerValue(docs.sparkSession, prototypes, Profiles)
-    return map_batches(docs, partial(_recognized, profiles, least), docs.schema)
+    return map_batches(docs, partial(_recognized, profiles, limits), docs.schema)
 
 
-def identify_languages(docs: DataFrame) -> DataFrame:
-    """Learn from three quarters of the documents, predict for all.
+def held_out_of_learning() -> Column:
+    """Whether a document is held out, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
-    A document is held out of the learning by the checksum of its id.
-    """
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+def identify_languages(docs: DataFrame) -> DataFrame:
+    """Learn from three quarters of the documents, predict for all."""
+    held_out = held_out_of_learning()
     prototypes = learn_profiles(docs.filter(~held_out))
     return predict_languages(docs, prototypes, held_out)

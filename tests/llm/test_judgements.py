@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerloom.llm import chat_tree, language_id, quality, url_lists
 
 # Made-up words of two languages that share no letters.
@@ -24,10 +25,29 @@ def test_languages(spark):
     assert all(found[i].lang_pred == ("one", "two")[i % 2] and 0 < found[i].score <= 1 for i in range(80))
     assert {found[i].lang_pred for i in (100, 101, 102)} == {"und"}
     assert {r.lang_pred for r in language_id.predict_languages(docs, {}, F.lit(True)).collect()} == {"und"}
-    kept = language_id.keep_recognized(docs, language_id.learn_profiles(docs), 0.08)
+    kept = language_id.keep_recognized(docs, *language_id.learn_recognition(docs))
     assert kept.columns == docs.columns and kept.count() == 80
 
 
+def test_texts_in_unseen_languages_go(spark):
+    # Made-up words; the unseen language has the letters of the known ones.
+    rng = random.Random(9)
+    parts = {"one": ["the", "ing", "er", "and", "sh"], "two": ["que", "eau", "ion", "le", "ou"],
+             "unseen": ["szcz", "nie", "owa", "prz", "the"]}
+
+    def text(lang, count):
+        return " ".join("".join(rng.choices(parts[lang], k=rng.randint(1, 3))) for _ in range(count))
+
+    rows = [(i, text(lang, 2 ** (i // 2 % 8)), lang) for i in range(8000) for lang in [("one", "two")[i % 2]]]
+    foreign = [(10_000 + i, text("unseen", 60 + i), None) for i in range(50)]
+    docs = spark.createDataFrame(rows + foreign, "doc_id long, text string, lang string")
+    kept = [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id").collect()]
+    assert sum(i >= 10_000 for i in kept) == 0
+    clean = {r[0] for r in rows}
+    assert len(clean - set(kept)) <= len(clean) // 1000
+    assert len({i for i in clean if i // 2 % 8 < 2} - set(kept)) <= 2  # one or two words
+
+
 def test_quality(spark):
     rows = [(i, sample(("one", "two")[i % 2], 60, i), ("one", "two")[i % 2]) for i in range(60)]
     junk = [(100, "XK#!! 99@@ ZZ%% " * 20, "one"), (101, None, "one"), (102, " ", None)]
