@@ -8,9 +8,10 @@ written as Parquet and read again as the next stage's ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import jaccard_join, jobs, language_id, packing, quality
-from ledgerloom.llm.storage import stored
+from ledgerloom.llm.storage import stored, with_row_keys
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,9 +25,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the first by id."""
-    repeated = jaccard_join.join_similar(docs).filter("component_id <> doc_id").select("doc_id")
-    return docs.join(stored(repeated, "repeated-documents"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: the first by id. Rows that
+    share an id are told apart, whether their texts are equal or not."""
+    rows = with_row_keys(docs, "row_key")
+    found = jaccard_join.join_similar(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    first = (found.select(F.col("doc_id").alias("row_key"), "component_id")
+             .join(rows.select("row_key", "doc_id"), "row_key")
+             .groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key"))
+    return rows.join(stored(first, "first-documents"), "row_key", "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

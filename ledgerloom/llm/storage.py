@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.session import new_run_dir
 
@@ -13,3 +14,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """A table read from Parquet with a number for each row, unique and the same
+    at every reading: that of its file, and its place there."""
+    file = F.col("_metadata.file_path").alias("file")
+    files = sorted(r["file"] for r in df.select(file).distinct().collect())
+    numbers = df.sparkSession.createDataFrame(list(enumerate(files)), "number long, file string")
+    return (df.select("*", file, F.col("_metadata.row_index").alias("place")).join(F.broadcast(numbers), "file")
+            .select(*df.columns, F.expr("shiftleft(number, 40) + place").alias(name)))

@@ -6,8 +6,10 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerloom.llm import embedding_links, fingerprints, jaccard_join
 from ledgerloom.llm.components import components
+from ledgerloom.llm.storage import stored
 
 
 def grouped(ids, links):
@@ -55,6 +57,15 @@ def test_jaccard_join_is_exact(spark, monkeypatch):
     assert jaccard_join.join_similar(docs.limit(0)).collect() == []
 
 
+def test_one_row_of_each_group_stays(spark):
+    words = [" ".join(f"{x}{i}" for i in range(60)) for x in "abc"]
+    # Made-up rows: 1 is repeated, and 2 has a near copy of it and another text.
+    rows = [(1, words[0]), (1, words[0]), (2, words[0] + " more"), (2, words[1]), (3, words[2]), (4, None)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "documents")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], *rows[3:]], key=str)
+
+
 def test_regions_divide_exactly():
     rng = np.random.default_rng(1)
     centres = [rng.choice(10_000, 60, replace=False) for _ in range(12)]
