@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.llm import (bpe_tree, embedding_links, jaccard_join, language_id, packing, quality,
+from ledgerloom.llm import (bpe_tree, embedding_links, jaccard_join, language_id, line_labels, packing, quality,
                             token_counts)
 
 
@@ -58,3 +58,10 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def group_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate vectors, see ``embedding_links``."""
     return embedding_links.link_embeddings(read(spark, folder, "embeddings"))
+
+
+def judge_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Basic counts and a verdict for every document, see ``line_labels``."""
+    docs = read(spark, folder, "documents")
+    rules = line_labels.LineRules(line_labels.fit_on_labels(docs, read(spark, folder, "labels")))
+    return line_labels.judge_lines(docs, rules).drop("boilerplate")
