@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.llm import (bpe_tree, embedding_links, jaccard_join, language_id, line_labels, packing, quality,
-                            token_counts)
+from ledgerloom.llm import (bpe_tree, collocations, embedding_links, jaccard_join, language_id, line_labels,
+                            packing, quality, token_counts)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -65,3 +65,8 @@ def judge_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     rules = line_labels.LineRules(line_labels.fit_on_labels(docs, read(spark, folder, "labels")))
     return line_labels.judge_lines(docs, rules).drop("boilerplate")
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases that stand out in each language, see ``collocations``."""
+    return collocations.mine_collocations(read(spark, folder, "documents"))

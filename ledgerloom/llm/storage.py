@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.session import new_run_dir
@@ -16,11 +19,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _located(table: DataFrame, first: Callable[[list[Row]], list[int]], name: str) -> DataFrame:
+    """Number the rows of a table read from Parquet by their place in their file, from
+    a first number for each file on. ``first`` finds these from the files' sizes."""
+    spark, path = table.sparkSession, F.col("_metadata.file_path").alias("path")
+    files = sorted(table.groupBy(path).count().collect())
+    starts = spark.createDataFrame([(r["path"], start) for r, start in zip(files, first(files), strict=True)],
+                                   "path string, start long")  # one row for each file
+    # Columns of the table are kept in a struct, where their names can't clash.
+    return (table.select(F.struct("*").alias("row"), path, F.col("_metadata.row_index").alias("place"))
+            .join(F.broadcast(starts), "path").select("row.*", (F.col("start") + F.col("place")).alias(name)))
+
+
 def with_row_keys(df: DataFrame, name: str) -> DataFrame:
     """A table read from Parquet with a number for each row, unique and the same
-    at every reading: that of its file, and its place there."""
-    file = F.col("_metadata.file_path").alias("file")
-    files = sorted(r["file"] for r in df.select(file).distinct().collect())
-    numbers = df.sparkSession.createDataFrame(list(enumerate(files)), "number long, file string")
-    return (df.select("*", file, F.col("_metadata.row_index").alias("place")).join(F.broadcast(numbers), "file")
-            .select(*df.columns, F.expr("shiftleft(number, 40) + place").alias(name)))
+    at every reading. There is no column ``name`` yet."""
+    return _located(df, lambda files: [i << 40 for i in range(len(files))], name)
+
+
+def numbered(df: DataFrame, name: str, column: str) -> tuple[DataFrame, int]:
+    """Store a table with the numbers 0, 1, 2, ... of its rows, and count them."""
+    table, sizes = stored(df, name), []
+
+    def first(files: list[Row]) -> list[int]:
+        sizes.extend(r["count"] for r in files)
+        return list(accumulate(sizes, initial=0))[:-1]
+
+    return _located(table, first, column), sum(sizes)
