@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.session import new_run_dir
@@ -19,30 +18,36 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _located(table: DataFrame, first: Callable[[list[Row]], list[int]], name: str) -> DataFrame:
-    """Number the rows of a table read from Parquet by their place in their file, from
-    a first number for each file on. ``first`` finds these from the files' sizes."""
-    spark, path = table.sparkSession, F.col("_metadata.file_path").alias("path")
-    files = sorted(table.groupBy(path).count().collect())
-    starts = spark.createDataFrame([(r["path"], start) for r, start in zip(files, first(files), strict=True)],
-                                   "path string, start long")  # one row for each file
-    # Columns of the table are kept in a struct, where their names can't clash.
-    return (table.select(F.struct("*").alias("row"), path, F.col("_metadata.row_index").alias("place"))
-            .join(F.broadcast(starts), "path").select("row.*", (F.col("start") + F.col("place")).alias(name)))
-
-
-def with_row_keys(df: DataFrame, name: str) -> DataFrame:
-    """A table read from Parquet with a number for each row, unique and the same
-    at every reading. There is no column ``name`` yet."""
-    return _located(df, lambda files: [i << 40 for i in range(len(files))], name)
-
-
-def numbered(df: DataFrame, name: str, column: str) -> tuple[DataFrame, int]:
-    """Store a table with the numbers 0, 1, 2, ... of its rows, and count them."""
-    table, sizes = stored(df, name), []
-
-    def first(files: list[Row]) -> list[int]:
-        sizes.extend(r["count"] for r in files)
-        return list(accumulate(sizes, initial=0))[:-1]
-
-    return _located(table, first, column), sum(sizes)
+def with_row_numbers(table: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Number the rows of a table read from Parquet 0, 1, 2, ..., the same at every
+    reading, and count them. The table has no column ``name`` yet."""
+    spark, path = table.sparkSession, F.col("_metadata.file_path")
+    sizes = sorted(map(tuple, table.groupBy(path.alias("path")).count().collect()))
+    starts = list(accumulate((size for _, size in sizes), initial=0))
+    other = max(map(len, [*table.columns, name]))  # longer names can't clash
+    file, place, start = ("x" * (other + i) for i in (1, 2, 3))
+    files = spark.createDataFrame([(f, n) for (f, _), n in zip(sizes, starts, strict=False)],
+                                  f"{file} string, {start} long")  # one row for each file
+    return (table.select("*", path.alias(file), F.col("_metadata.row_index").alias(place))
+            .join(F.broadcast(files), file).select(*(F.col(f"`{c}`") for c in table.columns),
+                                                   (F.col(start) + F.col(place)).alias(name))), starts[-1]
+
+
+def numbered(df: DataFrame, folder: str, name: str) -> tuple[DataFrame, int]:
+    """Store a table and number its rows."""
+    return with_row_numbers(stored(df, folder), name)
+
+
+def only_rows(table: DataFrame, numbers: DataFrame, name: str) -> DataFrame:
+    """The rows of ``table`` whose number in the column ``name`` is in ``numbers``.
+
+    Numbers become bitmaps with a bit for each row. So small a table is broadcast
+    up to large sizes, and the rows, which may hold long texts, stay in place.
+    """
+    number = F.col(name) + 1  # bitmaps start at 1
+    bits = stored(numbers.groupBy(F.bitmap_bucket_number(number).alias("bucket"))
+                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")), "row-bitmaps")
+    place = F.bitmap_bit_position(number)
+    byte = F.conv(F.hex(F.substring(bits["bits"], F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return (table.join(bits, F.bitmap_bucket_number(number) == bits["bucket"])
+            .filter(F.getbit(byte.cast("int"), (place % 8).cast("int")) == 1).select(*(table[f"`{c}`"] for c in table.columns)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ledgerloom.llm import embedding_links, fingerprints, jaccard_join
 from ledgerloom.llm.components import components
-from ledgerloom.llm.storage import stored
+from ledgerloom.llm.storage import only_rows, stored, with_row_numbers
 
 
 def grouped(ids, links):
@@ -60,8 +60,9 @@ def test_jaccard_join_is_exact(spark, monkeypatch):
 def test_one_row_of_each_group_stays(spark):
     words = [" ".join(f"{x}{i}" for i in range(60)) for x in "abc"]
     # Made-up rows: 1 is repeated, and 2 has a near copy of it and another text.
-    rows = [(1, words[0]), (1, words[0]), (2, words[0] + " more"), (2, words[1]), (3, words[2]), (4, None)]
-    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "documents")
+    rows = [(1, words[0], "f"), (1, words[0], "f"), (2, words[0] + " more", "g"), (2, words[1], "h"), (3, words[2], None),
+            (4, None, "f")]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, file string").repartition(3), "documents")
     kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], *rows[3:]], key=str)
 
@@ -127,3 +128,14 @@ def test_fingerprints(spark):
     found = {r.doc_id: r.near for r in fingerprints.add_fingerprints(pairs, "a", "b").select(
         "doc_id", fingerprints.likeness(F.col("a_fingerprint"), F.col("b_fingerprint")).alias("near")).collect()}
     assert found[0] == found[3] == 1 and 0.8 < found[1] < 1 and found[2] < 0.3 and found[4] == 0
+
+
+def test_rows_stay_by_number(spark):
+    rows = spark.range(100_000).selectExpr("id", "id * 2 file", "'x' path", "id % 7 place").repartition(5)
+    table, count = with_row_numbers(stored(rows, "rows"), "number")
+    table = stored(table, "numbered-rows")
+    assert count == 100_000 and sorted(r.number for r in table.collect()) == list(range(100_000))
+    kept = table.filter("id % 3 = 0 or id between 40000 and 80000")
+    found = only_rows(table, kept.select("number"), "number")
+    assert found.columns == table.columns and sorted(found.collect()) == sorted(kept.collect())
+    assert only_rows(table, kept.select("number").limit(0), "number").collect() == []
