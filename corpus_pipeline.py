@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import jaccard_join, jobs, language_id, packing, quality
-from ledgerloom.llm.storage import stored, with_row_keys
+from ledgerloom.llm.storage import only_rows, with_row_numbers
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,12 +27,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the first by id. Rows that
     share an id are told apart, whether their texts are equal or not."""
-    rows = with_row_keys(docs, "row_key")
-    found = jaccard_join.join_similar(rows.select(F.col("row_key").alias("doc_id"), "text"))
-    first = (found.select(F.col("doc_id").alias("row_key"), "component_id")
-             .join(rows.select("row_key", "doc_id"), "row_key")
-             .groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key"))
-    return rows.join(stored(first, "first-documents"), "row_key", "left_semi").select(*docs.columns)
+    number = "row_number_" + "_" * max(map(len, docs.columns))  # no column has this name
+    rows = with_row_numbers(docs, number)[0]
+    found = jaccard_join.join_similar(rows.select(F.col(number).alias("doc_id"), "text"))
+    first = (found.select(F.col("doc_id").alias(number), "component_id")
+             .join(rows.select(number, "doc_id"), number)
+             .groupBy("component_id").agg(F.min(F.struct("doc_id", number)).alias("first")))
+    return only_rows(rows, first.select(f"first.{number}"), number).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
