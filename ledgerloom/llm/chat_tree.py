@@ -106,10 +106,11 @@ def format_conversations(conversations: DataFrame, tokenizer_json: str) -> ChatT
     """Format rows (conv_id, turn, role, text) as prefix trees.
 
     A conversation's rows follow each other by turn, then role and text. A null
-    role or text is empty, and repeated rows are repeated turns. Strings of
-    special tokens inside texts are ordinary text.
+    role or text is empty, and repeated rows are repeated turns. Rows without a
+    conv_id belong to no conversation and are left out. Strings of special
+    tokens inside texts are ordinary text.
     """
-    rows = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
+    rows = conversations.filter("conv_id is not null").select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                                 F.coalesce("text", F.lit("")).alias("text"))
     order = ["conv_id", "turn", "role", "text"]
     turns = stored(map_batches(rows.repartition("conv_id").sortWithinPartitions(*order), _prefixes,

@@ -37,6 +37,7 @@ from ledgerloom.llm.workers import map_batches
 PERCENT = 80  # of the union must be common
 RADIUS = 1 - PERCENT / 100
 BATCH_BYTES = 1 << 20
+SHARE = 1 << 23  # shingles that a task holds at a time
 BLOCK = 2048  # sets of a region that a task joins with as many others
 LEAF, PIVOTS = 256, 8
 
@@ -252,10 +253,11 @@ def _spanning(count: int, pairs: np.ndarray) -> np.ndarray:
     return pairs[kept]
 
 
-def similar_sets(docs: DataFrame) -> DataFrame:
+def similar_sets(docs: DataFrame, shingles: int) -> DataFrame:
     """Links between different shingle sets of ``docs``, by set number (a, b):
-    as many as connect all sets that are linked directly or through others."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    as many as connect all sets that are linked directly or through others.
+    ``shingles`` is the size of all sets together."""
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shingles // SHARE)
     dealt = map_batches(docs.select("text"), partial(_deal, parts), PARTED)
     shared = map_batches(dealt.repartitionById(parts, F.col("part")), partial(_shared, parts),
                          PARTED + ", held binary")
@@ -286,7 +288,8 @@ def join_similar(docs: DataFrame) -> DataFrame:
     """
     found = stored(map_batches(docs.select("doc_id", "text"), _sizes,
                                "doc_id long, n_shingles long, set_id long"), "jaccard-documents")
-    linked = stored(components(similar_sets(docs)), "jaccard-groups")
+    shingles = found.agg(F.sum("n_shingles")).first()[0] or 0
+    linked = stored(components(similar_sets(docs, shingles)), "jaccard-groups")
     groups = (found.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
               .join(linked.toDF("set_id", "linked"), "set_id", "left")
               .withColumn("linked", F.coalesce("linked", "set_id")))

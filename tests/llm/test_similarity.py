@@ -93,7 +93,7 @@ def test_embedding_links(spark):
     base = rng.normal(size=(5, 16))
     rows = [(i, [float(x) for x in base[i % 5] + rng.normal(size=16) * 0.02 * (i % 4)], i % 2) for i in range(60)]
     odd = [(90, None, 0), (91, [0.0] * 16, 0), (92, [float("nan")] * 16, 0), (93, [None] * 16, 1), (94, [], 1),
-           (95, rows[0][1], None)]
+           (95, rows[0][1], None), (96, [0.1] * 3, 0)]  # 96: another length
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")
     unit = {i: np.array(v) / np.linalg.norm(v) for i, v, _ in rows}
     links = [(a, b) for a in unit for b in unit if a < b and (a - b) % 2 == 0 and unit[a] @ unit[b] >= 0.98]
