@@ -76,13 +76,13 @@ REPORT_PENDING_RECEIPT = "RMA Missing Refund / Pending Receipt"
 REPORT_MISSING_RMA = "Missing RMA"
 
 # Ledger account ids of the postings.
-ACCOUNT_SALE = "241"            # 138010 - Marketplaces Transit
-ACCOUNT_REFUND = "117"          # 138900 - Undeposited Fund
-ACCOUNT_SALES_TAX = "474"       # 362003 - Sales Tax Payable
-ACCOUNT_PLUG = "742"            # 137002 - Un-reconciled B2C Payments
-ACCOUNT_FULFILLMENT = "512"     # 610102 - Marketplace Freight
-ACCOUNT_REVENUE = "54"          # 410101 - Revenue
-ACCOUNT_CORRECTION = "599"      # 840203 - Other Levies
+ACCOUNT_SALE = "241"            # sales settled by the marketplace
+ACCOUNT_REFUND = "117"          # refunds settled by the marketplace
+ACCOUNT_SALES_TAX = "474"       # tax that the marketplace withheld
+ACCOUNT_PLUG = "742"            # what a journal lacks to balance
+ACCOUNT_FULFILLMENT = "512"     # fulfillment fees of brands
+ACCOUNT_REVENUE = "54"          # clawbacks and reimbursements
+ACCOUNT_CORRECTION = "599"      # differences found by the sum check
 
 # Memo texts and journal dimensions.
 PAYMENT_MEMO_PREFIX = "Record Marketplace Payment - "

@@ -7,6 +7,7 @@ reconciliation, are written as Parquet when they are first used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,12 @@ from ledgerloom.operators import (
     followup,
     insights,
     journals,
+    open_items,
     products,
     reconcile,
     returns,
     staging,
+    tracing,
 )
 from ledgerloom.session import new_run_dir
 from ledgerloom.sources.tables import InputTables
@@ -34,8 +37,11 @@ class MonthlyClose:
     """All outputs of a close for the runs found in the input tables."""
 
     def __init__(self, tables: InputTables, config: ReconConfig | None = None,
-                 persist: bool = True, statement: tuple[DataFrame, DataFrame] | None = None):
-        """``statement``: staged lines and rejects to use instead of the settlement lines."""
+                 persist: bool = True, statement: tuple[DataFrame, DataFrame] | None = None,
+                 store: Callable[[DataFrame, str], DataFrame | None] | None = None):
+        """``statement``: staged lines and rejects to use instead of the settlement lines.
+        ``store`` may keep a named result elsewhere and return it from there."""
+        self.store = store
         self.tables = tables
         self.config = config or ReconConfig()
         self.persist = persist
@@ -43,7 +49,7 @@ class MonthlyClose:
         self._stage_dir: str | None = None
         self._stage_count = 0
 
-    def stage(self, df: DataFrame) -> DataFrame:
+    def stage(self, df: DataFrame, name: str = "") -> DataFrame:
         """Write a shared intermediate result to the checkpoint folder as
         Parquet and continue from the written table.
 
@@ -53,6 +59,9 @@ class MonthlyClose:
         """
         if not self.persist:
             return df
+        stored = self.store(df, name) if self.store and name else None
+        if stored is not None:
+            return stored
         if self._stage_dir is None:
             self._stage_dir = new_run_dir(self.tables.spark, "close-stages")
         self._stage_count += 1
@@ -81,11 +90,11 @@ class MonthlyClose:
 
     @cached_property
     def staged_statement(self) -> DataFrame:
-        return self.stage(self._statement_stage[0])
+        return self.stage(self._statement_stage[0], "staged_statement")
 
     @cached_property
     def statement_rejects(self) -> DataFrame:
-        return self.stage(self._statement_stage[1])
+        return self.stage(self._statement_stage[1], "statement_rejects")
 
     @cached_property
     def _order_line_stage(self) -> tuple[DataFrame, DataFrame]:
@@ -93,11 +102,11 @@ class MonthlyClose:
 
     @cached_property
     def staged_order_lines(self) -> DataFrame:
-        return self.stage(self._order_line_stage[0])
+        return self.stage(self._order_line_stage[0], "staged_order_lines")
 
-    @property
+    @cached_property
     def order_line_rejects(self) -> DataFrame:
-        return self._order_line_stage[1]
+        return self.stage(self._order_line_stage[1], "order_line_rejects")
 
     @cached_property
     def _payment_stage(self) -> tuple[DataFrame, DataFrame]:
@@ -105,11 +114,11 @@ class MonthlyClose:
 
     @cached_property
     def staged_payments(self) -> DataFrame:
-        return self.stage(self._payment_stage[0])
+        return self.stage(self._payment_stage[0], "staged_payments")
 
-    @property
+    @cached_property
     def payment_rejects(self) -> DataFrame:
-        return self._payment_stage[1]
+        return self.stage(self._payment_stage[1], "payment_rejects")
 
     @cached_property
     def run_directory(self) -> DataFrame:
@@ -212,7 +221,8 @@ class MonthlyClose:
 
     @cached_property
     def brand_fee_summary(self) -> DataFrame:
-        return products.brand_fee_summary(self.brand_fees_with_dims)
+        summary = products.brand_fee_summary(self.brand_fees_with_dims)
+        return self.stage(summary, "brand_fee_summary") if self.store else summary
 
     @cached_property
     def unmatched_skus(self) -> DataFrame:
@@ -238,17 +248,12 @@ class MonthlyClose:
         return reconcile.ledger_tax_amounts(self.staged_order_lines)
 
     @cached_property
-    def recon_full(self) -> DataFrame:
-        """Reconciliation with the ledger payment and refund kept for rematching."""
+    def reconcile_orders(self) -> DataFrame:
         recon = reconcile.reconcile_orders(self.order_component_pivot, self.ledger_order_amounts,
                                            self.ledger_tax_amounts, self.config.tolerance)
         if self.config.rematch_red:
             recon = reconcile.rematch_red_orders(recon, self.config.tolerance)
-        return self.stage(recon)
-
-    @cached_property
-    def reconcile_orders(self) -> DataFrame:
-        return self.recon_full.select(*reconcile.RECON_COLUMNS)
+        return self.stage(recon.select(*reconcile.RECON_COLUMNS), "reconcile_orders")
 
     @cached_property
     def rematch_red_orders(self) -> DataFrame:
@@ -280,7 +285,7 @@ class MonthlyClose:
     # ---- fees --------------------------------------------------------------
     @cached_property
     def fee_summary(self) -> DataFrame:
-        return self.stage(fees.fee_summary(self.staged_statement))
+        return self.stage(fees.fee_summary(self.staged_statement), "fee_summary")
 
     @cached_property
     def amount_type_totals(self) -> DataFrame:
@@ -369,7 +374,7 @@ class MonthlyClose:
     @cached_property
     def sum_check(self) -> DataFrame:
         return self.stage(journals.sum_check(self.bank_amounts, self.statement_targets,
-                                             self.payout_totals))
+                                             self.payout_totals), "sum_check")
 
     @cached_property
     def corrected_journals(self) -> DataFrame:
@@ -411,7 +416,7 @@ class MonthlyClose:
     # ---- returns -----------------------------------------------------------
     @cached_property
     def rma_candidates(self) -> DataFrame:
-        return returns.rma_candidates(self.reconcile_orders, self.staged_order_lines)
+        return self.stage(returns.rma_candidates(self.reconcile_orders, self.staged_order_lines))
 
     @cached_property
     def manual_rma_entries(self) -> DataFrame:
@@ -501,3 +506,21 @@ class MonthlyClose:
             followup.statement_refunds(self.with_customers(refund_lines)), self.staged_payments)
         ledger = followup.refunds_without_order(self.staged_payments, self.tables.customer_codes)
         return followup.match_refunds_by_customer(ledger, settled)
+
+    @cached_property
+    def apply_overpayments(self) -> DataFrame:
+        return open_items.apply_overpayments(self.reconcile_orders, self.stage)
+
+    @cached_property
+    def match_lump_payments(self) -> DataFrame:
+        return open_items.match_lump_payments(self.reconcile_orders)
+
+    @cached_property
+    def locate_red_differences(self) -> DataFrame:
+        principal = self.staged_statement.filter(F.col("amount_description") == PRINCIPAL)
+        return tracing.locate_red_differences(self.reconcile_orders, self.with_products(principal))
+
+    @cached_property
+    def trace_statement_lines(self) -> DataFrame:
+        return tracing.trace_statement_lines(self.with_products(self.with_customers(self.staged_statement)),
+                                             self.tables.brand_routes, self.tables.fee_accounts)

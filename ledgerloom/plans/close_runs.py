@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerloom.config import BAND_RED, JE1, JE2, ReconConfig
 from ledgerloom.functions.runs import country_of, period_of
 from ledgerloom.operators.journals import EXPORT_HEADERS
+from ledgerloom.plans import versions
 from ledgerloom.plans.close import MonthlyClose
 from ledgerloom.plans.stage_store import StagedStatementStore
 from ledgerloom.session import new_run_dir
@@ -35,7 +36,8 @@ COMPLETE, ATTEMPTS = "_runs_complete", "_attempts"
 KEYS = ", period string, country string, attempt string"
 
 # The outputs of a close, by the property of MonthlyClose that gives them.
-OUTPUTS = ("staged_statement", "statement_rejects", "staged_order_lines", "staged_payments", "reconcile_orders",
+OUTPUTS = ("staged_statement", "statement_rejects", "staged_order_lines", "order_line_rejects", "staged_payments",
+           "payment_rejects", "reconcile_orders",
            "report_reasons", "missing_customer_ids", "fee_summary", "brand_fee_summary", "export_journals",
            "balance_check", "sum_check", "manual_rma_entries", "rma_upload")
 
@@ -145,28 +147,38 @@ def run_close(spark: SparkSession, tables_dir: str, out_dir: str,
               statement: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Close every pending run into ``out_dir`` and return one status row
     per completed run. With ``statement``, the staged lines and rejects of an
-    earlier staging, the settlement lines aren't read."""
+    earlier staging, the settlement lines aren't read. Lines of files outside the folders
+    of periods and countries belong to no run and aren't closed."""
     tables = InputTables(spark, tables_dir)
     if statement is None:
         found = tables.settlement_lines.select(period_of(F.col("source_file")).alias("period"),
                                                country_of(F.col("source_file")).alias("country"))
     else:
         found = statement[0].select(*RUN).union(statement[1].select(*RUN))
-    attempt, runs = _open_attempt(spark, found.distinct(), out_dir)
+    attempt, runs = _open_attempt(spark, found.dropna().distinct(), out_dir)
     if attempt is not None:
+        def store(df: DataFrame, name: str) -> DataFrame | None:
+            """Write an output of this attempt, unless an earlier call has, and go on from there."""
+            if name not in OUTPUTS:
+                return None
+            path = os.path.join(out_dir, name, f"attempt={attempt}")
+            if not _finished(spark, path):
+                # Ledger tables have a period but no country.
+                keys = [c for c in RUN if c in df.columns]
+                df.hint("rebalance", *keys).write.partitionBy(*keys).parquet(_new_try(path))
+            return read_finished(spark, path, "try=*", df.schema)
+
         if statement is None:
-            close = MonthlyClose(_of_runs(tables, runs), config)
+            close = MonthlyClose(_of_runs(tables, runs), config, store=store)
         else:
-            close = MonthlyClose(tables, config, statement=tuple(t.join(runs, RUN, "left_semi") for t in statement))
+            close = MonthlyClose(tables, config, store=store,
+                                 statement=tuple(t.join(runs, RUN, "left_semi") for t in statement))
         if not close.validate_dimension_keys.isEmpty():
             raise ValueError("lookup tables have duplicate keys; see validate_dimension_keys")
         for table in OUTPUTS:
-            path = os.path.join(out_dir, table, f"attempt={attempt}")
-            if not _finished(spark, path):
-                output = getattr(close, table)
-                # Ledger tables have a period but no country.
-                keys = [c for c in RUN if c in output.columns]
-                output.hint("rebalance", *keys).write.partitionBy(*keys).parquet(_new_try(path))
+            output = getattr(close, table)
+            if not _finished(spark, os.path.join(out_dir, table, f"attempt={attempt}")):
+                store(output, table)
         _record(runs, out_dir, COMPLETE, attempt)
     complete = _runs(spark, out_dir, COMPLETE)
     for row in complete.select("attempt").distinct().collect():
@@ -176,6 +188,9 @@ def run_close(spark: SparkSession, tables_dir: str, out_dir: str,
             if not _finished(spark, path):
                 write(read_output(spark, out_dir, table, columns).filter(closed), _new_try(path),
                       complete.filter(closed))
+            if table == "export_journals":
+                versions.record(complete.filter(closed), out_dir, finished_writes(spark, os.path.join(path, "try=*"))[0],
+                                row["attempt"])
     return close_status(spark, out_dir)
 
 
@@ -219,8 +234,11 @@ REPORTS = ("recon_summary", "red_deltas", "missing_customer_ids", "overall_fees"
 
 
 def publish_reports(close: MonthlyClose, out_dir: str) -> DataFrame:
-    """Write the five per-run report datasets under ``out_dir`` (one folder
-    each, partitioned by run) and return an index of rows per run and report."""
+    """Write the five report datasets of each run under ``out_dir`` and return an index of
+    rows per run and report. Publishing a run again replaces its reports; read them
+    with ``read_report``."""
+    version = versions.new_version()
+    folder = os.path.join(out_dir, "reports", f"version={version}")
     reports = {
         "recon_summary": close.reconcile_orders,
         "red_deltas": close.report_reasons,
@@ -228,19 +246,29 @@ def publish_reports(close: MonthlyClose, out_dir: str) -> DataFrame:
         "overall_fees": close.fee_summary,
         "brand_fees": close.brand_fee_summary,
     }
-    counts = []
     for name, df in reports.items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("append").partitionBy(*RUN).parquet(path)
-        counts.append(read_partitioned(close.tables.spark, path, "period string, country string").groupBy(*RUN)
-                      .agg(F.count(F.lit(1)).alias("rows"))
-                      .withColumn("report", F.lit(name)))
+        df.write.partitionBy(*RUN).parquet(os.path.join(folder, name))
+    versions.record(close.run_directory, out_dir, folder, version)
+    counts = [read_report(close.tables.spark, out_dir, name, "").groupBy(*RUN)
+              .agg(F.count(F.lit(1)).alias("rows")).withColumn("report", F.lit(name)) for name in REPORTS]
     index = counts[0]
     for c in counts[1:]:
         index = index.unionByName(c)
     return index.select(*RUN, "report", "rows")
 
 
+def read_report(spark: SparkSession, out_dir: str, name: str, columns: str) -> DataFrame:
+    """Columns (a DDL string) of a report, with the run, as published last for each run."""
+    folders = versions.current(spark, out_dir)
+    found = [read_partitioned(spark, os.path.join(r["folder"], name), (columns + KEYS.removesuffix(", attempt string"))
+                              .removeprefix(", ")).withColumn("folder", F.lit(r["folder"]))
+             for r in folders.select("folder").distinct().collect()]
+    report = found[0]
+    for f in found[1:]:
+        report = report.unionByName(f)
+    return report.join(folders, [*RUN, "folder"], "left_semi").drop("folder")
+
+
 def publish_run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     close = MonthlyClose.from_folder(spark, tables_dir)
     return publish_reports(close, new_run_dir(spark, "reports"))

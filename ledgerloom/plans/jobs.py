@@ -16,6 +16,7 @@ from ledgerloom.operators.customers import missing_name_customer_id
 from ledgerloom.plans.close import MonthlyClose
 from ledgerloom.session import new_run_dir
 from ledgerloom.sources import report_files
+from ledgerloom.sources.partitioned import read_partitioned
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming import settlements
 
@@ -309,3 +310,26 @@ def stream_order_recon(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, _settlement_source(tables_dir), new_run_dir(spark, "stream-recon"),
         close.order_customers, missing_name_customer_id(close.tables.customer_codes),
         close.stage(close.ledger_order_amounts), close.stage(close.ledger_tax_amounts), close.config)
+
+
+def apply_overpayments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What customers paid too much, applied to their oldest open orders."""
+    return _close(spark, tables_dir).apply_overpayments
+
+
+def match_lump_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders that each customer's lump payment of a run covers."""
+    return _close(spark, tables_dir).match_lump_payments
+
+
+def locate_red_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The countries, brands and SKUs in which red differences concentrate."""
+    return _close(spark, tables_dir).locate_red_differences
+
+
+def trace_statement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write, per run, where each statement line is posted or why it isn't."""
+    trail = _close(spark, tables_dir).trace_statement_lines
+    path = new_run_dir(spark, "line-trail")
+    trail.hint("rebalance", "period", "country").write.partitionBy("period", "country").parquet(path)
+    return read_partitioned(spark, path, trail.schema).select(*trail.columns)

@@ -28,7 +28,7 @@ NEEDS_UNIQUE_KEYS = {
     "post_payment_journal", "journal_totals", "balance_check", "bank_amounts", "sum_check",
     "correct_sum_check", "publish_corrected_journals", "rma_candidates", "manual_rma_entries", "rma_upload",
     "pending_receipts", "stage_row_counts", "band_trend_by_country", "customer_red_exposure",
-    "stream_order_recon",
+    "stream_order_recon", "apply_overpayments", "locate_red_differences", "trace_statement_lines",
 }
 SLOW_STREAMS = {"stream_stage_settlement_lines", "stream_settlement_payouts",
                 "stream_order_recon"}
