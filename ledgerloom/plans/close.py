@@ -46,8 +46,6 @@ class MonthlyClose:
         self.config = config or ReconConfig()
         self.persist = persist
         self.statement = statement
-        self._stage_dir: str | None = None
-        self._stage_count = 0
 
     def stage(self, df: DataFrame, name: str = "") -> DataFrame:
         """Write a shared intermediate result to the checkpoint folder as
@@ -62,10 +60,7 @@ class MonthlyClose:
         stored = self.store(df, name) if self.store and name else None
         if stored is not None:
             return stored
-        if self._stage_dir is None:
-            self._stage_dir = new_run_dir(self.tables.spark, "close-stages")
-        self._stage_count += 1
-        path = f"{self._stage_dir}/stage-{self._stage_count:03d}"
+        path = new_run_dir(self.tables.spark, "close-stages")
         df.write.parquet(path)
         return self.tables.spark.read.parquet(path)
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,24 @@ OUTPUTS = ("staged_statement", "statement_rejects", "staged_order_lines", "order
            "report_reasons", "missing_customer_ids", "fee_summary", "brand_fee_summary", "export_journals",
            "balance_check", "sum_check", "manual_rma_entries", "rma_upload")
 
+# Results of a close, in steps: those of one step don't need each other, so Spark can
+# write them at the same time. Some are no outputs, but needed by several.
+STEPS = (
+    ("staged_statement", "statement_rejects", "staged_order_lines", "order_line_rejects", "staged_payments",
+     "payment_rejects"),
+    ("run_directory", "order_customers", "sku_dimensions", "fee_summary"),
+    ("reconcile_orders", "missing_customer_ids", "brand_fee_summary"),
+    ("post_payment_journal", "post_fee_journal", "report_reasons", "rma_candidates"),
+    ("export_journals", "balance_check", "sum_check", "manual_rma_entries", "rma_upload"),
+)
+
+
+def _together(work: Callable[[str], None], names: Iterable[str]) -> None:
+    """Do some work for all names at the same time."""
+    with ThreadPoolExecutor() as pool:
+        for done in [pool.submit(work, name) for name in names]:
+            done.result()
+
 
 def _finished(spark: SparkSession, path: str) -> bool:
     return bool(finished_writes(spark, os.path.join(path, "try=*")))
@@ -65,14 +85,18 @@ def read_output(spark: SparkSession, out_dir: str, table: str, columns: str) ->
     return data.join(_runs(spark, out_dir, COMPLETE), RUN + ["attempt"], "left_semi")
 
 
+def _files(tables: InputTables) -> DataFrame:
+    """The statement's files, with the run that each belongs to."""
+    path = F.col("source_file")
+    return tables.settlement_lines.select(path).distinct().select(
+        path, period_of(path).alias("period"), country_of(path).alias("country"))
+
+
 def _of_runs(tables: InputTables, runs: DataFrame) -> InputTables:
     """The input tables with the statement lines of some runs only. The ledger
     stays whole: orders are paid and refunded in other periods too."""
-    lines = tables.settlement_lines
-    keys = runs.select(*RUN).toDF("_period", "_country")
-    own = (period_of(F.col("source_file")) == F.col("_period")) & (
-        country_of(F.col("source_file")) == F.col("_country"))
-    tables.override("settlement_lines", lines.join(keys, own, "left_semi"))
+    own = _files(tables).join(runs, RUN, "left_semi").select("source_file")
+    tables.override("settlement_lines", tables.settlement_lines.join(own, "source_file", "left_semi"))
     return tables
 
 
@@ -151,8 +175,7 @@ def run_close(spark: SparkSession, tables_dir: str, out_dir: str,
     of periods and countries belong to no run and aren't closed."""
     tables = InputTables(spark, tables_dir)
     if statement is None:
-        found = tables.settlement_lines.select(period_of(F.col("source_file")).alias("period"),
-                                               country_of(F.col("source_file")).alias("country"))
+        found = _files(tables).select(*RUN)
     else:
         found = statement[0].select(*RUN).union(statement[1].select(*RUN))
     attempt, runs = _open_attempt(spark, found.dropna().distinct(), out_dir)
@@ -175,22 +198,29 @@ def run_close(spark: SparkSession, tables_dir: str, out_dir: str,
                                  statement=tuple(t.join(runs, RUN, "left_semi") for t in statement))
         if not close.validate_dimension_keys.isEmpty():
             raise ValueError("lookup tables have duplicate keys; see validate_dimension_keys")
-        for table in OUTPUTS:
-            output = getattr(close, table)
-            if not _finished(spark, os.path.join(out_dir, table, f"attempt={attempt}")):
-                store(output, table)
+
+        def finish(name: str) -> None:
+            result = getattr(close, name)
+            if name in OUTPUTS and not _finished(spark, os.path.join(out_dir, name, f"attempt={attempt}")):
+                store(result, name)
+
+        for step in STEPS:
+            _together(finish, step)
         _record(runs, out_dir, COMPLETE, attempt)
     complete = _runs(spark, out_dir, COMPLETE)
     for row in complete.select("attempt").distinct().collect():
         closed = F.col("attempt") == row["attempt"]
-        for table, (write, columns) in EXPORTS.items():
-            path = os.path.join(out_dir, "exports", f"attempt={row['attempt']}", table)
-            if not _finished(spark, path):
-                write(read_output(spark, out_dir, table, columns).filter(closed), _new_try(path),
-                      complete.filter(closed))
-            if table == "export_journals":
-                versions.record(complete.filter(closed), out_dir, finished_writes(spark, os.path.join(path, "try=*"))[0],
-                                row["attempt"])
+        folder = os.path.join(out_dir, "exports", f"attempt={row['attempt']}")
+
+        def export(table: str, closed=closed, folder=folder) -> None:
+            write, columns = EXPORTS[table]
+            if not _finished(spark, os.path.join(folder, table)):
+                write(read_output(spark, out_dir, table, columns).filter(closed),
+                      _new_try(os.path.join(folder, table)), complete.filter(closed))
+
+        _together(export, EXPORTS)
+        (journals,) = finished_writes(spark, os.path.join(folder, "export_journals", "try=*"))
+        versions.record(complete.filter(closed), out_dir, journals, row["attempt"])
     return close_status(spark, out_dir)
 
 
