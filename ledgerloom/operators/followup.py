@@ -41,17 +41,20 @@ def fee_anomalies(summary: DataFrame, fee_accounts: DataFrame, z_limit: float =
                .groupBy(*RUN, "amount_description")
                .agg(money_sum(F.col("amount")).alias("amount")))
     x = F.col("amount").cast("double")
-    stats = (per_run.withColumn("x", x)
-             .groupBy("country", "amount_description")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"),
-                  F.sum(F.col("x") * F.col("x")).alias("sxx")))
-    accounts = fee_accounts.select("amount_description", "account_id")
+    # Squares of large amounts would lose their cents in doubles, so sums are decimals.
+    square = (F.col("amount") * F.col("amount")).cast("decimal(38,4)")
+    stats = (per_run.groupBy("country", "amount_description")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(19,2)").alias("sx"),
+                  F.sum(square).cast("decimal(38,4)").alias("sxx")))
+    accounts = unique_keys(fee_accounts.select("amount_description", "account_id"), "amount_description", "fee_accounts")
     joined = per_run.join(stats, ["country", "amount_description"], "inner") \
         .join(accounts, "amount_description", "left")
     h = F.col("n") - 1
-    mean = F.try_divide(F.col("sx") - x, h)
-    var = F.try_divide((F.col("sxx") - x * x) - h * mean * mean, h - 1)
-    # Sums of doubles are off by a hair, so a spread below a cent is none.
+    rest = (F.col("sx") - F.col("amount")).cast("decimal(19,2)")
+    mean = F.try_divide(rest.cast("double"), h)
+    spread = (h.cast("decimal(9,0)") * (F.col("sxx") - square).cast("decimal(28,4)")).cast("decimal(38,4)") - rest * rest
+    var = F.try_divide(spread.cast("double"), (h * (h - 1)).cast("double"))
+    # A spread below a cent is none.
     std = F.when(var >= CENT * CENT, F.sqrt(var)).when(var.isNotNull(), 0.0)
     z = F.when(std > 0, (x - mean) / std)
     scored = joined.select(
