@@ -31,7 +31,7 @@ OUTSIDE = BREAKS | np.isin(np.arange(256), [ord(" "), ord("\t")])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
-SLICE_BYTES = 4 << 20  # text whose counts are gathered before they leave a task
+SLICE_BYTES = 2 << 20  # text whose counts are gathered before they leave a task
 PART = 1 << 18  # words or phrases that are sent to the tasks at a time
 
 
