@@ -23,9 +23,14 @@ from ledgerloom.llm.workers import WorkerValue, map_batches
 UNKNOWN = "und"
 LETTERS, GRAM, DIMENSIONS, SEED = 64, 3, 1024, 20_240_229
 
-# A text is foreign if its cosine is well below that of nearly all texts of its
-# size: below this quantile, which takes enough texts, times some slack.
-LOWEST, ENOUGH, SLACK = 0.001, 100, 0.9
+# A text is foreign if it is much stranger than nearly all texts of a language:
+# stranger than this quantile times some slack. The quantile of n texts is itself
+# uncertain, so the slack grows by DOUBT / n.
+HIGHEST, SLACK, DOUBT = 0.999, 1.5, 50
+
+# Texts of one language differ in topic and style, however long they are: about
+# as much as random samples of this many n-grams do.
+VARIETY = 200
 
 
 def letter_table() -> np.ndarray:
@@ -78,17 +83,23 @@ class Profiles:
         return self.grams[self.known[codes]]
 
     def predict(self, text: str | None) -> tuple[str, float, int]:
-        """The language of a text, the cosine with its prototype, and the size
-        of the text: the binary logarithm of its number of n-grams."""
+        """The language of a text, the cosine with its prototype, and how strange
+        the text is to the prototype.
+
+        For m n-grams drawn at random from a language, 1 / cosine**2 - 1 is near
+        a constant over m. Dividing the distance 1 / cosine - 1 by the root of 1 / m,
+        and of what texts vary anyway, makes short and long texts comparable.
+        """
         codes = self.codes(text or "")
         if not len(codes) or not self.languages:
-            return UNKNOWN, 0.0, 0
-        size = len(codes).bit_length() - 1
+            return UNKNOWN, 0.0, np.inf
+        variance = 1 / len(codes) + 1 / VARIETY
         codes, counts = np.unique(codes, return_counts=True)
         vector = counts.astype(np.float32) @ self.vectors(codes).astype(np.float32)
         cosines = vector @ self.prototypes / max(np.linalg.norm(vector), 1e-9)
         best = int(np.argmax(cosines))
-        return self.languages[best], float(np.clip(cosines[best], 0, 1)), size
+        cosine = float(np.clip(cosines[best], 0, 1))
+        return self.languages[best], cosine, (1 / max(cosine, 1e-9) - 1) / variance**0.5
 
 
 def _bundles(shared: WorkerValue, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,56 +157,50 @@ def predict_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], held_o
         "doc_id long, held_out boolean, lang_pred string, score double")
 
 
-def _sizes(shared: WorkerValue, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _strangeness(shared: WorkerValue, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (part for batch in batches for part in slices(batch, "text")):
         found = [(lang, *shared.get().predict(text)) for text, lang in
                  zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist(), strict=True)]
-        own = [(lang, score, size) for lang, name, score, size in found if lang == name]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([x[0] for x in own], pa.string()), pa.array([x[1] for x in own], pa.float64()),
-             pa.array([x[2] for x in own], pa.int32())], ["lang", "score", "size"])
+        own = [(lang, strange) for lang, name, _, strange in found if lang == name]
+        yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in own], pa.string()),
+                                          pa.array([x for _, x in own], pa.float64())], ["lang", "strange"])
 
 
-def learn_recognition(docs: DataFrame) -> tuple[dict[str, np.ndarray], dict[tuple[str, int], float]]:
-    """Prototypes from all documents, and the least cosine that a text of each
-    language and size must have.
+def learn_recognition(docs: DataFrame) -> tuple[dict[str, np.ndarray], dict[str, float]]:
+    """Prototypes from all documents, and how strange a text may be to each.
 
-    The least cosines are low quantiles over held-out documents, judged by
-    prototypes of the others. Short texts have lower cosines than long ones, so
-    each size has its own. Where few documents tell, that of the next smaller
-    size counts.
+    The limit of a language is a high quantile over its held-out documents, judged
+    by prototypes of the others, or that over the documents of all languages if it
+    is higher. So a language with few documents isn't held to those few.
     """
     held_out = held_out_of_learning()
     known = docs.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
     learned, rest = learn_profiles(known.filter(~held_out)), learn_profiles(known.filter(held_out))
     profiles = WorkerValue(docs.sparkSession, learned, Profiles)
-    rows = (map_batches(known.filter(held_out).select("text", "lang"), partial(_sizes, profiles),
-                        "lang string, score double, size int")
-            .groupBy("lang", "size").agg(F.count("*").alias("n"),
-                                         F.percentile_approx("score", LOWEST, 100_000).alias("least")).collect())
-    found = {(r["lang"], r["size"]): r["least"] * SLACK for r in rows if r["n"] >= ENOUGH}
+    rows = (map_batches(known.filter(held_out).select("text", "lang"), partial(_strangeness, profiles),
+                        "lang string, strange double")
+            .rollup("lang").agg(F.percentile_approx("strange", HIGHEST, 100_000).alias("most"),
+                                F.count("*").alias("n")).collect())
+    slack = SLACK + DOUBT / max([1, *(r["n"] for r in rows)])
+    most = {r["lang"]: r["most"] * slack for r in rows if r["most"] is not None}
     prototypes = {x: learned.get(x, 0) + rest.get(x, 0) for x in {*learned, *rest}}
-    limits: dict[tuple[str, int], float] = {}
-    for lang in prototypes:
-        least = 0.0
-        for size in range(64):
-            least = limits[lang, size] = found.get((lang, size), least)
-    return prototypes, limits
+    overall = most.get(None, np.inf)  # the row of all languages
+    return prototypes, {x: max(most.get(x, overall), overall) for x in prototypes}
 
 
-def _recognized(shared: WorkerValue, limits: dict[tuple[str, int], float],
+def _recognized(shared: WorkerValue, limits: dict[str, float],
                 batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             found = [shared.get().predict(t) for t in part.column("text").to_pylist()]
-            yield part.filter(pa.array([x != UNKNOWN and score >= limits[x, size] for x, score, size in found],
+            yield part.filter(pa.array([x != UNKNOWN and strange <= limits[x] for x, _, strange in found],
                                        pa.bool_()))
 
 
-def keep_recognized(docs: DataFrame, prototypes: dict[str, np.ndarray],
-                    limits: dict[tuple[str, int], float]) -> DataFrame:
+def keep_recognized(docs: DataFrame, prototypes: dict[str, np.ndarray], limits: dict[str, float]) -> DataFrame:
     """The documents, columns unchanged, whose text resembles some language's
-    prototype as much as texts of that language and size do."""
+    prototype about as much as texts of that language do. Texts that are null,
+    empty or without letters go."""
     profiles = WorkerValue(docs.sparkSession, prototypes, Profiles)
     return map_batches(docs, partial(_recognized, profiles, limits), docs.schema)
 

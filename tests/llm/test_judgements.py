@@ -47,6 +47,25 @@ def test_texts_in_unseen_languages_go(spark):
     assert len(clean - set(kept)) <= len(clean) // 1000
     assert len({i for i in clean if i // 2 % 8 < 2} - set(kept)) <= 2  # one or two words
 
+    # A language with few documents rejects foreign texts too, and keeps its own.
+    few = docs.filter("doc_id >= 10000 or lang = 'one' or doc_id < 120")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, few, "").select("doc_id").collect()}
+    assert sum(i >= 10_000 for i in kept) == 0
+    assert {r[0] for r in rows if r[2] == "two" and r[0] < 120} <= kept
+
+
+def test_languages_of_odd_tables(spark):
+    docs = spark.createDataFrame([(1, sample("one", 9, 1), "one")] * 3 + [(None, sample("two", 9, 1), "two"),
+                                 (2, sample("one", 200_000, 2), "one"), (3, sample("one", 9, 3), "one"),
+                                 (4, None, None)], "doc_id long, text string, lang string")
+    found = language_id.identify_languages(docs).collect()
+    assert sorted((r.doc_id or 0, r.lang_pred) for r in found) == [
+        (0, "two"), (1, "one"), (1, "one"), (1, "one"), (2, "one"), (3, "one"), (4, "und")]
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 6
+    empty = docs.limit(0)
+    assert language_id.identify_languages(empty).collect() == []
+    assert corpus_pipeline.keep_known_languages(spark, empty, "").collect() == []
+
 
 def test_quality(spark):
     rows = [(i, sample(("one", "two")[i % 2], 60, i), ("one", "two")[i % 2]) for i in range(60)]
@@ -60,6 +79,24 @@ def test_quality(spark):
     assert {r.doc_id for r in quality.keep_passing(docs, model).collect()} == kept
 
 
+def test_quality_of_unseen_text(spark):
+    # Made-up words. Half of the good texts have no label; junk has the same letters.
+    rng = random.Random(4)
+    parts = ["the", "ing", "er", "and", "sh", "ou", "ea"]
+    good = [(i, " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(rng.randint(5, 200))), "one")
+            for i in range(2000)]
+    junk = [(5000 + i, "".join(rng.sample(t, len(t))), "one") for i, (_, t, _) in enumerate(good[:200]) if len(t) > 300]
+    odd = [(9000, None, "one"), (9001, "", None), (9002, good[0][1] * 3000, "one"), (None, good[1][1], "one")]
+    docs = spark.createDataFrame(good + junk + odd + good[:5], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 2000, 2)], "doc_id long, quality int")
+    found = quality.judge_documents(docs, quality.train_on_labels(docs, labels)).collect()
+    assert len(found) == docs.count()
+    kept = {r.doc_id for r in found if r.kept}
+    assert len({i for i in range(1, 2000, 2)} - kept) <= 5
+    assert not any(5000 <= (i or 0) <= 9001 for i in kept)
+    assert quality.judge_documents(docs.limit(0), quality.train_on_labels(docs.limit(0), labels)).collect() == []
+
+
 def test_url_lists(spark):
     day = datetime.date
     entries = spark.createDataFrame(
