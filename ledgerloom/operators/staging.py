@@ -7,7 +7,7 @@ table with its raw text and a reason, so one bad line cannot fail a close.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.config import (
@@ -121,6 +121,11 @@ def stage_ledger_order_lines(ledger_order_lines: DataFrame) -> tuple[DataFrame,
     return staged, rejects
 
 
+def is_payment_header() -> Column:
+    """Whether a payment report line holds the column titles."""
+    return (F.col("name") == PAYMENT_HEADER_NAME) & (F.col("type") == PAYMENT_HEADER_TYPE)
+
+
 def payment_report_bodies(ledger_payment_lines: DataFrame) -> DataFrame:
     """Data rows of each payment report file.
 
@@ -131,8 +136,7 @@ def payment_report_bodies(ledger_payment_lines: DataFrame) -> DataFrame:
     large file is never pulled into one task.
     """
     headers = (ledger_payment_lines
-               .filter((F.col("name") == PAYMENT_HEADER_NAME)
-                       & (F.col("type") == PAYMENT_HEADER_TYPE))
+               .filter(is_payment_header())
                .groupBy("source_file")
                .agg(F.min("line_no").alias("header_line_no")))
     return (ledger_payment_lines.join(headers, "source_file", "inner")

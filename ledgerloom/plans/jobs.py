@@ -18,7 +18,7 @@ from ledgerloom.session import new_run_dir
 from ledgerloom.sources import report_files
 from ledgerloom.sources.partitioned import read_partitioned
 from ledgerloom.sources.tables import InputTables
-from ledgerloom.streaming import settlements
+from ledgerloom.streaming import settlements, unpaid
 
 
 def _close(spark: SparkSession, tables_dir: str, **switches) -> MonthlyClose:
@@ -312,6 +312,13 @@ def stream_order_recon(spark: SparkSession, tables_dir: str) -> DataFrame:
         close.stage(close.ledger_order_amounts), close.stage(close.ledger_tax_amounts), close.config)
 
 
+def stream_unpaid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that the ledger shows no payment for within 14 days of their sale."""
+    return unpaid.unpaid_orders_stream(spark, _settlement_source(tables_dir),
+                                       os.path.join(tables_dir, "ledger_payment_lines.parquet"),
+                                       new_run_dir(spark, "stream-unpaid"))
+
+
 def apply_overpayments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What customers paid too much, applied to their oldest open orders."""
     return _close(spark, tables_dir).apply_overpayments

@@ -36,14 +36,19 @@ KEY = ["source_file", "line_no"]
 
 
 def read_settlement_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Settlement lines as a stream: the Parquet files of folder ``path``,
+    """Settlement lines as a stream, see ``read_table_stream``."""
+    return read_table_stream(spark, path, SETTLEMENT_COLUMNS, files_per_batch)
+
+
+def read_table_stream(spark: SparkSession, path: str, columns: tuple[str, ...], files_per_batch: int = 1) -> DataFrame:
+    """Columns of a table as a stream: the Parquet files of folder ``path``,
     or the single Parquet file ``path``."""
-    schema = spark.read.parquet(path).select(*SETTLEMENT_COLUMNS).schema
+    schema = spark.read.parquet(path).select(*columns).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
-    return reader.parquet(path).select(*SETTLEMENT_COLUMNS)
+    return reader.parquet(path).select(*columns)
 
 
 def _parsed_unique_lines(stream: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ NEEDS_UNIQUE_KEYS = {
     "stream_order_recon", "apply_overpayments", "locate_red_differences", "trace_statement_lines",
 }
 SLOW_STREAMS = {"stream_stage_settlement_lines", "stream_settlement_payouts",
-                "stream_order_recon"}
+                "stream_order_recon", "stream_unpaid_orders"}
 
 
 def _norm(v):
@@ -39,6 +39,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, pd.Timestamp) and v == v.normalize():
+        return v.date()  # pandas has no dates of its own
     if isinstance(v, decimal.Decimal):
         return round(float(v), 2)
     if isinstance(v, float):

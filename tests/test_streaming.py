@@ -7,7 +7,7 @@ import pytest
 from ledgerloom.operators import staging
 from ledgerloom.operators.customers import missing_name_customer_id
 from ledgerloom.plans.close import MonthlyClose
-from ledgerloom.streaming import settlements
+from ledgerloom.streaming import settlements, unpaid
 
 
 def rows(df, *columns):
@@ -55,3 +55,35 @@ def test_orders_change_as_files_arrive(spark, deliveries, data_dir, tmp_path):
         deliver(third)
         current = settlements.order_recon_stream(spark, folder, str(tmp_path / "out"), *ledger)
     assert rows(current) == rows(close.reconcile_orders, *current.columns)
+
+
+def test_unpaid_orders_come_and_go(spark, tmp_path):
+    # Made-up lines. Each step delivers some, and lists the unpaid orders after it.
+    def sale(line, order, day, amount="10.00", kind="Order"):
+        return ("statements/Marketplace 01 - 2026/US/1.txt", line, "1", None, None, kind, order, "ItemPrice", "Principal",
+                amount, day, None)
+
+    def booked(line, order, day, name="C1 One", kind="Payment"):
+        return ("ledger/Marketplace 01 - 2026/p.csv", line, name, order, kind, "10.00", None, day)
+
+    steps = [
+        ([sale(2, "a", "2026-01-01"), sale(3, "b", "02.01.2026"), sale(4, "c", "soon")], [booked(1, "a", "1/2/2026")], []),
+        # Time passes. The early line of the report lies before its header, so it pays nothing.
+        ([sale(5, None, "2026-02-01", kind="ServiceFee"), sale(2, "a", "2026-01-01")],
+         [booked(7, None, None, "Name", "Type"), booked(8, "b", "01/30/2026")], ["a", "b"]),
+        # A late line shows that b was paid in time; a second sale of a isn't due yet.
+        ([sale(6, "a", "2026-01-25", "5.00")], [booked(9, "b", "1/16/2026")], []),
+        ([sale(7, None, "2026-03-01")], [booked(10, "a", "2/9/2026"), booked(11, "a", "2/30/2026")], ["a"])]
+    columns = ("source_file string, line_no long, settlement_id string, total_amount string, currency string, "
+               "transaction_type string, order_id string, amount_type string, amount_description string, amount string, "
+               "posted_date string, sku string")
+    titles = ("source_file string, line_no long, name string, memo string, type string, amount string, "
+              "account_internal_id string, date string")
+    statement, payments = str(tmp_path / "statement"), str(tmp_path / "payments")
+    for lines, ledger, expected in steps:
+        spark.createDataFrame(lines, columns).coalesce(1).write.mode("append").parquet(statement)
+        spark.createDataFrame(ledger, titles).coalesce(1).write.mode("append").parquet(payments)
+        found = unpaid.unpaid_orders_stream(spark, statement, payments, str(tmp_path / "out"))
+        assert sorted(r.order_id for r in found.collect()) == expected
+    row = found.first()
+    assert [str(x) for x in row] == ["a", "2026-01-25", "2026-02-08", "2026-02-09", "15.00"]
