@@ -41,7 +41,7 @@ def _sales(staged: DataFrame) -> DataFrame:
 
 
 def unpaid_orders_stream(spark: SparkSession, statement: str, payments: str, out_dir: str,
-                         days: int = 14, files_per_batch: int = 1) -> DataFrame:
+                         days: int = 14, files_per_batch: int | None = None) -> DataFrame:
     """Read what has arrived in the tables ``statement`` and ``payments``, and list the
     orders that had no payment ``days`` days after their sale.
 

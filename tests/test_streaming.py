@@ -46,6 +46,23 @@ def test_staging_goes_on_after_a_stop(spark, deliveries, tmp_path, monkeypatch):
     assert rows(rejects) == rows(expected[1]) != []
 
 
+def test_a_backlog_is_read_at_once(spark, deliveries, tmp_path):
+    folder, deliver, lines = deliveries
+    for third in range(3):
+        deliver(third)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.unset(provider)
+    try:
+        settlements.settlement_payouts_stream(spark, folder, str(tmp_path / "out"))
+        assert "RocksDB" not in (spark.conf.get(provider, None) or "")
+    finally:
+        spark.conf.set(provider, before)
+    checkpoint = tmp_path / "out" / "_checkpoints" / "payouts"
+    assert [f.name for f in (checkpoint / "commits").iterdir() if f.name.isdigit()] == ["0"]
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets" / "0").read_text()
+
+
 def test_orders_change_as_files_arrive(spark, deliveries, data_dir, tmp_path):
     folder, deliver, _ = deliveries
     close = MonthlyClose.from_folder(spark, os.path.join(data_dir, "sf0.001"))
