@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import staging
 from ledgerloom.operators.customers import missing_name_customer_id
@@ -63,6 +64,14 @@ def test_a_backlog_is_read_at_once(spark, deliveries, tmp_path):
     assert "RocksDBStateStoreProvider" in (checkpoint / "offsets" / "0").read_text()
 
 
+def test_each_report_is_staged_into_one_file(spark, deliveries, tmp_path):
+    folder, deliver, _ = deliveries
+    deliver(0)
+    staged, _ = settlements.stage_stream(spark, folder, str(tmp_path / "out"))
+    files = staged.select("source_file", F.input_file_name().alias("file")).distinct()
+    assert files.count() == staged.select("source_file").distinct().count() > 1
+
+
 def test_orders_change_as_files_arrive(spark, deliveries, data_dir, tmp_path):
     folder, deliver, _ = deliveries
     close = MonthlyClose.from_folder(spark, os.path.join(data_dir, "sf0.001"))
