@@ -42,6 +42,8 @@ STAGED_PAYMENT_COLUMNS = (
 )
 LEDGER_REJECT_COLUMNS = ("source_file", "line_no", "period", "raw_amount", "reason")
 
+BLOCK = 1000  # lines
+
 
 def with_run(df: DataFrame) -> DataFrame:
     """Add period and country read from source_file."""
@@ -60,10 +62,12 @@ def drop_repeated_headers(settlement_lines: DataFrame) -> DataFrame:
 def one_copy_per_line(df: DataFrame) -> DataFrame:
     """Keep one copy of lines delivered more than once.
 
-    Copies are equal in every column, so this is a hash aggregate, which folds
-    copies of the same input split before anything is shuffled.
+    Copies are equal in every column. They are looked for within blocks of
+    neighbouring lines of a file. So the lines of an order stay together, and
+    compress well both in the shuffle and in tables that are written from it.
     """
-    return df.distinct()
+    blocks = df.withColumn("_block", F.floor(F.col("line_no") / BLOCK))
+    return blocks.repartition("source_file", "_block").distinct().drop("_block")
 
 
 def stage_settlement_lines(settlement_lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators import staging
+from ledgerloom.session import new_run_dir
 from ledgerloom.sources.partitioned import path_exists, read_partitioned
 from ledgerloom.sources.tables import TABLE_COLUMNS
 
 RUN = ["period", "country"]
-KEY = ["source_file", "line_no"]
 
 
 def statement_schemas(spark: SparkSession) -> tuple[StructType, StructType]:
@@ -74,9 +74,17 @@ class StagedStatementStore:
         """Merge delivered settlement lines keyed by (source_file, line_no):
         a delivered key replaces the existing row (staged or rejected), new
         keys are added and nothing else changes."""
-        staged_new, rejects_new = staging.stage_settlement_lines(delivery)
-        delivered_keys = staged_new.select(*KEY, *RUN).unionByName(rejects_new.select(*KEY, *RUN))
-        touched = delivered_keys.select(*RUN).distinct()
+        # The delivery is staged once; all that follows reads the result.
+        path = new_run_dir(self.spark, "deliveries")
+        parsed = staging.parse_settlement_lines(
+            staging.one_copy_per_line(staging.drop_repeated_headers(delivery)))
+        parsed.write.parquet(path)
+        parsed = self.spark.read.schema(parsed.schema).parquet(path)
+        staged_new, rejects_new = staging.split_rejects(parsed)
+        touched = parsed.select(*RUN).distinct()
+        # Delivered line numbers go by blocks, so the old lines of a block stay together.
+        block = F.floor(F.col("line_no") / staging.BLOCK).alias("_block")
+        delivered = parsed.groupBy("source_file", block).agg(F.collect_set("line_no").alias("_delivered"))
         versions = self._current_versions()
         next_version = 1 if versions is None else (
             versions.agg(F.max("version")).first()[0] + 1)
@@ -85,8 +93,10 @@ class StagedStatementStore:
                                ("rejects", rejects_new, old_rejects)):
             merged = new
             if old is not None:
-                kept = (old.join(touched, RUN, "left_semi")
-                        .join(delivered_keys.select(*KEY), KEY, "left_anti"))
+                replaced = F.coalesce(F.array_contains("_delivered", F.col("line_no")), F.lit(False))
+                kept = (old.join(touched, RUN, "left_semi").select("*", block)
+                        .join(delivered, ["source_file", "_block"], "left")
+                        .filter(~replaced).select(*old.columns))
                 merged = kept.unionByName(new)
             (merged.withColumn("version", F.lit(next_version).cast("int"))
              .write.mode("append").partitionBy("version", *RUN).parquet(self._path(name)))

@@ -146,6 +146,21 @@ def test_merging_twice_without_rejects(spark, tables, tmp_path):
     assert [t.count() for t in store.current()] == [3, 0]  # one line belongs to no run
 
 
+def test_a_merge_reads_its_delivery_once(spark, tables, tmp_path):
+    lines = spark.read.parquet(os.path.join(tables, "settlement_lines.parquet"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    store = StagedStatementStore(spark, str(tmp_path / "store"))
+    for _ in range(2):
+        store.merge(lines.mapInArrow(counted, lines.schema))
+    assert seen.value == 2 * lines.count()
+
+
 def test_a_country_listed_twice_stops_the_close(spark, tables):
     close = MonthlyClose.from_folder(spark, tables, ReconConfig())
     countries = close.tables.run_countries

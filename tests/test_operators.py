@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import customers, insights, products, reconcile
+from ledgerloom.operators import customers, insights, products, reconcile, staging
 from ledgerloom.operators.ranking import dense_rank_desc
 
 
@@ -120,3 +120,12 @@ def test_heavy_skus_exact_counts(spark):
     df = spark.createDataFrame(rows, "period string, country string, sku string")
     got = {r["sku"]: r["approx_lines"] for r in insights.approx_heavy_skus(df).collect()}
     assert got == {"HOT": 50}
+
+
+def test_neighbouring_lines_stay_together(spark):
+    # Made-up lines, each delivered twice.
+    lines = spark.range(4000).selectExpr("concat('f', id % 2) AS source_file", "id AS line_no", "cast(id AS string) AS amount")
+    kept = staging.one_copy_per_line(lines.union(lines))
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, lines.collect()))
+    places = kept.selectExpr("source_file", "line_no div 1000 AS block", "spark_partition_id() AS place").distinct()
+    assert places.count() == 8
