@@ -155,9 +155,11 @@ def approx_heavy_skus(staged_statement: DataFrame, share: float = 0.01) -> DataF
     folds a hot SKU before the shuffle, so the counts are exact at the cost
     of one partial aggregate.
     """
-    run_lines = staged_statement.groupBy(*RUN).agg(F.count(F.lit(1)).alias("n"))
-    sku_lines = (staged_statement.filter(F.col("sku").isNotNull())
-                 .groupBy(*RUN, "sku").agg(F.count(F.lit(1)).alias("approx_lines")))
-    return (sku_lines.join(run_lines, RUN, "inner")
-            .filter(F.col("approx_lines") > F.col("n") * share)
+    lines = staged_statement.groupBy(*RUN, "sku").agg(F.count(F.lit(1)).alias("approx_lines"))
+    run_lines = lines.groupBy(*RUN).agg(F.sum("approx_lines").alias("n"))
+    # Both sides read the same counts. A filter on the SKU itself would be moved below
+    # them on one side only, and the statement would be staged twice.
+    listed = F.when(F.col("sku").isNotNull(), F.col("approx_lines"))
+    return (lines.join(run_lines, RUN, "inner")
+            .filter(listed > F.col("n") * share)
             .select(*RUN, "sku", "approx_lines"))

@@ -122,6 +122,15 @@ def test_heavy_skus_exact_counts(spark):
     assert got == {"HOT": 50}
 
 
+def test_heavy_skus_count_the_statement_once(spark, tmp_path):
+    # Made-up lines; those without a SKU count as lines of their run.
+    lines = [("01.2026", "US", "A" if i < 3 else None) for i in range(200)] + [("01.2026", "CA", "B")]
+    spark.createDataFrame(lines, "period string, country string, sku string").write.parquet(str(tmp_path / "lines"))
+    found = insights.approx_heavy_skus(spark.read.parquet(str(tmp_path / "lines")))
+    assert sorted(map(tuple, found.collect())) == [("01.2026", "CA", "B", 1), ("01.2026", "US", "A", 3)]
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_neighbouring_lines_stay_together(spark):
     # Made-up lines, each delivered twice.
     lines = spark.range(4000).selectExpr("concat('f', id % 2) AS source_file", "id AS line_no", "cast(id AS string) AS amount")
