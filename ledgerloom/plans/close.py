@@ -61,7 +61,7 @@ class MonthlyClose:
         if stored is not None:
             return stored
         path = new_run_dir(self.tables.spark, "close-stages")
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self.tables.spark.read.parquet(path)
 
     @classmethod
