@@ -1,7 +1,8 @@
 """Parsers that turn delivered amount text into money.
 
 Each parser is a Column expression, so it runs inside Spark's generated code
-for every row. A value that is present but cannot be read yields null; the
+for every row; regular expressions, which are slow, are left to values in
+parentheses. A value that is present but cannot be read yields null; the
 staging jobs route such rows to a reject table instead of failing the job.
 """
 
@@ -15,13 +16,13 @@ from ledgerloom.config import MONEY
 # Characters removed from ledger amounts: thousands separators, the currency
 # signs $ £ €, and the three characters a UTF-8 euro sign becomes when it is
 # read as Latin-1 (â, U+0082, ¬). The text "Can" of "Can$" is removed too.
-_ACCOUNTING_NOISE = "[,$£€â\u0082¬]|Can"
-_SPACE_EDGES = r"^\s+|\s+$"
+_ACCOUNTING_NOISE = ",$£€â\u0082¬"
+_SPACES = " \t\n\x0b\f\r"
 
 
 def strip_spaces(c: Column) -> Column:
     """Remove white space at both ends (tabs and line breaks included)."""
-    return F.regexp_replace(c, _SPACE_EDGES, "")
+    return F.btrim(c, F.lit(_SPACES))
 
 
 def to_money(c: Column) -> Column:
@@ -50,10 +51,10 @@ def parse_accounting_amount(c: Column) -> Column:
     a value wrapped in parentheses is negative and a leading '--' counts as
     a single minus: '$1,234.50' gives 1234.50, '($8.00)' and '(-8.00)' give -8.00.
     """
-    s = strip_spaces(F.regexp_replace(c, _ACCOUNTING_NOISE, ""))
-    wrapped = s.rlike(r"^\(.*\)$")
-    inner = F.when(wrapped, F.regexp_extract(s, r"^\((.*)\)$", 1)).otherwise(s)
-    inner = F.regexp_replace(strip_spaces(inner), r"^--", "-")
+    s = strip_spaces(F.translate(F.replace(c, F.lit("Can"), F.lit("")), _ACCOUNTING_NOISE, ""))
+    wrapped = s.startswith("(") & s.rlike(r"^\(.*\)$")
+    inner = F.when(wrapped, strip_spaces(F.regexp_extract(s, r"^\((.*)\)$", 1))).otherwise(s)
+    inner = F.when(inner.startswith("--"), F.substring(inner, 2, 1 << 30)).otherwise(inner)
     value = to_money(inner)
     return F.when(wrapped, -F.abs(value)).otherwise(value)
 

@@ -13,20 +13,19 @@ from pyspark.sql import functions as F
 
 from ledgerloom.config import PERIOD_LABEL_PREFIX
 
-_PERIOD_FOLDER = r"Marketplace (\d{2}) - (\d{4})"
+_PERIOD_FOLDER = r"Marketplace (\d{2} - \d{4})"
 _COUNTRY_FOLDER = _PERIOD_FOLDER + r"/([^/]+)/"
 
 
 def period_of(path: Column) -> Column:
     """'MM.YYYY' from the 'Marketplace MM - YYYY' folder, null when absent."""
     month = F.regexp_extract(path, _PERIOD_FOLDER, 1)
-    year = F.regexp_extract(path, _PERIOD_FOLDER, 2)
-    return F.when(month != "", F.concat(month, F.lit("."), year))
+    return F.when(month != "", F.replace(month, F.lit(" - "), F.lit(".")))
 
 
 def country_of(path: Column) -> Column:
     """The folder just below the period folder, null when absent."""
-    country = F.regexp_extract(path, _COUNTRY_FOLDER, 3)
+    country = F.regexp_extract(path, _COUNTRY_FOLDER, 2)
     return F.when(country != "", country)
 
 

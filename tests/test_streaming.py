@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import staging
+from ledgerloom.operators import reconcile, staging
 from ledgerloom.operators.customers import missing_name_customer_id
 from ledgerloom.plans.close import MonthlyClose
 from ledgerloom.streaming import settlements, unpaid
@@ -72,6 +72,33 @@ def test_each_report_is_staged_into_one_file(spark, deliveries, tmp_path):
     assert files.count() == staged.select("source_file").distinct().count() > 1
 
 
+@pytest.fixture
+def keys_kept(monkeypatch):
+    """A function that tells how many line keys the streams of a test have kept so far."""
+    queries, run = [], settlements._run
+
+    def recorded(writer, checkpoint):
+        queries.append(run(writer, checkpoint))
+        return queries[-1]
+
+    for module in (settlements, unpaid):
+        monkeypatch.setattr(module, "_run", recorded)
+    return lambda: sum(s.numRowsUpdated for q in queries for p in q.recentProgress
+                       for s in p.stateOperators if s.operatorName == "dedupe")
+
+
+def test_only_keys_of_order_components_are_kept(spark, deliveries, data_dir, tmp_path, keys_kept):
+    folder, deliver, lines = deliveries
+    for third in range(3):
+        deliver(third)
+    close = MonthlyClose.from_folder(spark, os.path.join(data_dir, "sf0.001"))
+    settlements.order_recon_stream(spark, folder, str(tmp_path / "out"), close.order_customers,
+                                   missing_name_customer_id(close.tables.customer_codes),
+                                   close.ledger_order_amounts, close.ledger_tax_amounts)
+    components = reconcile.component_lines(staging.stage_settlement_lines(lines)[0]).count()
+    assert 0 < keys_kept() == components < lines.distinct().count()
+
+
 def test_orders_change_as_files_arrive(spark, deliveries, data_dir, tmp_path):
     folder, deliver, _ = deliveries
     close = MonthlyClose.from_folder(spark, os.path.join(data_dir, "sf0.001"))
