@@ -20,8 +20,8 @@ from ledgerloom.operators import staging
 from ledgerloom.operators.insights import posted_date
 from ledgerloom.sources.partitioned import read_partitioned
 from ledgerloom.sources.tables import LEDGER_PAYMENT_COLUMNS, SETTLEMENT_COLUMNS
-from ledgerloom.streaming.settlements import (_append_versions, _parsed_unique_lines, _run, latest_versions,
-                                              read_table_stream)
+from ledgerloom.streaming.settlements import (KEY, _append_versions, _run, latest_versions, read_table_stream,
+                                              staged_lines)
 
 
 def ledger_date(c: Column) -> Column:
@@ -31,10 +31,14 @@ def ledger_date(c: Column) -> Column:
 
 def _sales(staged: DataFrame) -> DataFrame:
     """Per order: when it was sold last, for how much, and the latest date of any line.
-    Lines without an order only have a latest date."""
+    Lines without an order only have a latest date. Lines may come again: only those
+    with an amount to add up have to be counted once."""
     sold = F.col("transaction_type") == "Order"
-    lines = staged.withColumn("day", posted_date(F.col("posted_date"))).filter("day is not null")
-    return lines.groupBy("order_id").agg(
+    lines = staged.withColumn("day", posted_date(F.col("posted_date"))).filter("day is not null").select(
+        *KEY, "order_id", "transaction_type", "amount_description", "amount", "day")
+    priced = F.coalesce(sold & (F.col("amount_description") == "Principal"), F.lit(False))
+    once = lines.filter(priced).dropDuplicates(KEY).unionByName(lines.filter(~priced))
+    return once.groupBy("order_id").agg(
         F.max(F.when(sold, F.col("day"))).alias("sale_date"),
         money_sum(F.when(sold & (F.col("amount_description") == "Principal"), F.col("amount"))).alias("principal"),
         F.max("day").alias("latest"))
@@ -48,8 +52,7 @@ def unpaid_orders_stream(spark: SparkSession, statement: str, payments: str, out
     Today is the latest date on any line so far. Lines without a readable date are
     ignored. Rerunning with the same ``out_dir`` continues from the checkpoints.
     """
-    staged, _ = staging.split_rejects(
-        _parsed_unique_lines(read_table_stream(spark, statement, SETTLEMENT_COLUMNS, files_per_batch)))
+    staged = staged_lines(read_table_stream(spark, statement, SETTLEMENT_COLUMNS, files_per_batch))
     sales, sink = _sales(staged), os.path.join(out_dir, "sales")
     _run(sales.writeStream.outputMode("update").foreachBatch(_append_versions(sink)),
          os.path.join(out_dir, "_checkpoints", "sales"))

@@ -99,6 +99,17 @@ def test_only_keys_of_order_components_are_kept(spark, deliveries, data_dir, tmp
     assert 0 < keys_kept() == components < lines.distinct().count()
 
 
+def test_only_keys_of_priced_sales_are_kept(spark, deliveries, data_dir, tmp_path, keys_kept):
+    folder, deliver, lines = deliveries
+    for third in range(3):
+        deliver(third)
+    unpaid.unpaid_orders_stream(spark, folder, os.path.join(data_dir, "sf0.001", "ledger_payment_lines.parquet"),
+                                str(tmp_path / "out"))
+    sales = staging.stage_settlement_lines(lines)[0].filter(
+        "transaction_type = 'Order' AND amount_description = 'Principal'")
+    assert 0 < keys_kept() <= sales.count()
+
+
 def test_orders_change_as_files_arrive(spark, deliveries, data_dir, tmp_path):
     folder, deliver, _ = deliveries
     close = MonthlyClose.from_folder(spark, os.path.join(data_dir, "sf0.001"))
