@@ -97,6 +97,20 @@ def test_quality_of_unseen_text(spark):
     assert quality.judge_documents(docs.limit(0), quality.train_on_labels(docs.limit(0), labels)).collect() == []
 
 
+def test_quality_tells_all_characters_apart(spark):
+    # Made-up words. The junk has capitals for small letters, and other digits.
+    rng = random.Random(5)
+    parts = ["оно", "мел", "код", "гид", "лип", "2019", "37"]
+    good = [(i, " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(rng.randint(40, 90))), "one")
+            for i in range(400)]
+    swaps = str.maketrans("012379", "584666")
+    docs = spark.createDataFrame(good + [(1000 + i, t.upper().translate(swaps), "one") for i, t, _ in good[:50]],
+                                 "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(400)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.judge_documents(docs, quality.train_on_labels(docs, labels)).collect() if r.kept}
+    assert kept <= set(range(400)) and len(kept) >= 398
+
+
 def test_url_lists(spark):
     day = datetime.date
     entries = spark.createDataFrame(
