@@ -14,9 +14,17 @@ from ledgerloom.llm import jaccard_join, jobs, language_id, packing, quality
 from ledgerloom.llm.storage import only_rows, stored, with_row_numbers
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a column that numbers their rows, and its name."""
+    number = "row_number_" + "_" * max(map(len, docs.columns))  # no column has this name
+    return with_row_numbers(docs, number)[0], number
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose perplexity isn't that of trusted text."""
-    return quality.keep_passing(docs, quality.train_on_labels(docs, jobs.read(spark, folder, "labels")))
+    rows, number = _numbered(docs)
+    model = quality.train_on_labels(rows, jobs.read(spark, folder, "labels"), number=number)
+    return quality.keep_passing(rows, model).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,8 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the first by id. Rows that
     share an id are told apart, whether their texts are equal or not."""
-    number = "row_number_" + "_" * max(map(len, docs.columns))  # no column has this name
-    rows = with_row_numbers(docs, number)[0]
+    rows, number = _numbered(docs)
     found = jaccard_join.join_similar(rows.select(F.col(number).alias("doc_id"), "text"))
     first = (found.select(F.col("doc_id").alias(number), "component_id")
              .join(rows.select(number, "doc_id"), number)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerloom.llm import chat_tree, language_id, quality, url_lists
+from ledgerloom.llm.storage import stored, with_row_numbers
 
 # Made-up words of two languages that share no letters.
 WORDS = {"one": ["abba", "cada", "beda", "face"], "two": ["lomo", "pinu", "nulo", "kimu"]}
@@ -79,6 +80,18 @@ def test_quality(spark):
     assert {r.doc_id for r in quality.keep_passing(docs, model).collect()} == kept
 
 
+def test_numbered_documents_are_scored_once(spark, monkeypatch):
+    # Made-up texts; two rows share an id, and only one of them passes.
+    rows = [(i, sample("one", 60, i), "one") for i in range(40)] + [(7, "XK#!! 99@@ ZZ%% " * 20, "one"), (50, None, "one")]
+    docs = with_row_numbers(stored(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "docs"), "place")[0]
+    labels = spark.createDataFrame([(i, 1) for i in range(40) if i != 7], "doc_id long, quality int")
+    model = quality.train_on_labels(docs, labels, 0.0, 1.0, 1.1, number="place")
+    monkeypatch.setattr(quality, "score", None)
+    kept = quality.keep_passing(docs, model)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [r[:2] for r in rows[:40]]
+
+
 def test_quality_of_unseen_text(spark):
     # Made-up words. Half of the good texts have no label; junk has the same letters.
     rng = random.Random(4)
