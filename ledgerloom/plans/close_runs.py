@@ -43,6 +43,11 @@ OUTPUTS = ("staged_statement", "statement_rejects", "staged_order_lines", "order
            "report_reasons", "missing_customer_ids", "fee_summary", "brand_fee_summary", "export_journals",
            "balance_check", "sum_check", "manual_rma_entries", "rma_upload")
 
+# Ledger exports lie in folders of periods, so a part of these tables has few periods
+# and is written as it is read. Other tables are first brought together by run.
+LEDGER = ("staged_order_lines", "order_line_rejects", "staged_payments", "payment_rejects")
+STATEMENT = ("staged_statement", "statement_rejects")
+
 # Results of a close, in steps: those of one step don't need each other, so Spark can
 # write them at the same time. Some are no outputs, but needed by several.
 STEPS = (
@@ -180,6 +185,9 @@ def run_close(spark: SparkSession, tables_dir: str, out_dir: str,
         found = statement[0].select(*RUN).union(statement[1].select(*RUN))
     attempt, runs = _open_attempt(spark, found.dropna().distinct(), out_dir)
     if attempt is not None:
+        # A statement staged earlier is in parts by run already.
+        in_place = LEDGER if statement is None else LEDGER + STATEMENT
+
         def store(df: DataFrame, name: str) -> DataFrame | None:
             """Write an output of this attempt, unless an earlier call has, and go on from there."""
             if name not in OUTPUTS:
@@ -188,7 +196,8 @@ def run_close(spark: SparkSession, tables_dir: str, out_dir: str,
             if not _finished(spark, path):
                 # Ledger tables have a period but no country.
                 keys = [c for c in RUN if c in df.columns]
-                df.hint("rebalance", *keys).write.partitionBy(*keys).parquet(_new_try(path))
+                parts = df if name in in_place else df.hint("rebalance", *keys)
+                parts.write.partitionBy(*keys).option("compression", "zstd").parquet(_new_try(path))
             return read_finished(spark, path, "try=*", df.schema)
 
         if statement is None:

@@ -78,7 +78,7 @@ class StagedStatementStore:
         path = new_run_dir(self.spark, "deliveries")
         parsed = staging.parse_settlement_lines(
             staging.one_copy_per_line(staging.drop_repeated_headers(delivery)))
-        parsed.write.parquet(path)
+        parsed.write.option("compression", "zstd").parquet(path)
         parsed = self.spark.read.schema(parsed.schema).parquet(path)
         staged_new, rejects_new = staging.split_rejects(parsed)
         touched = parsed.select(*RUN).distinct()
@@ -99,6 +99,6 @@ class StagedStatementStore:
                         .filter(~replaced).select(*old.columns))
                 merged = kept.unionByName(new)
             (merged.withColumn("version", F.lit(next_version).cast("int"))
-             .write.mode("append").partitionBy("version", *RUN).parquet(self._path(name)))
+             .write.mode("append").partitionBy("version", *RUN).option("compression", "zstd").parquet(self._path(name)))
         touched.withColumn("version", F.lit(next_version).cast("int")).write.mode("append") \
             .parquet(self._path("versions"))

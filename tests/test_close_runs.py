@@ -176,3 +176,13 @@ def test_closing_from_a_staged_statement(spark, tables, tmp_path):
     status = close_runs.run_close(spark, tables, again, statement=store.current()).collect()
     assert status == close_runs.run_close(spark, tables, direct).collect()
     assert outputs(again) == outputs(direct)
+
+
+def test_staged_lines_are_stored_compactly(spark, tables, tmp_path):
+    root, out = str(tmp_path / "store"), str(tmp_path / "close")
+    store = StagedStatementStore(spark, root)
+    store.merge(MonthlyClose.from_folder(spark, tables).tables.settlement_lines)
+    close_runs.run_close(spark, tables, out, statement=store.current())
+    for folder in (f"{root}/staged", f"{out}/staged_statement", f"{out}/staged_payments"):
+        files = glob.glob(f"{folder}/**/*.parquet", recursive=True)
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
