@@ -183,6 +183,6 @@ def test_staged_lines_are_stored_compactly(spark, tables, tmp_path):
     store = StagedStatementStore(spark, root)
     store.merge(MonthlyClose.from_folder(spark, tables).tables.settlement_lines)
     close_runs.run_close(spark, tables, out, statement=store.current())
-    for folder in (f"{root}/staged", f"{out}/staged_statement", f"{out}/staged_payments"):
+    for folder in (f"{root}/staged", f"{out}/staged_statement", f"{out}/reconcile_orders"):
         files = glob.glob(f"{folder}/**/*.parquet", recursive=True)
         assert files and all(f.endswith(".zstd.parquet") for f in files)
